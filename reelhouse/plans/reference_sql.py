@@ -102,3 +102,291 @@ SELECT s.video_id, s.view_count, s.like_count, s.comment_count, s.extraction_tim
 FROM s JOIN live_start ls ON s.channel_id = ls.channel_id AND s.video_id = ls.video_id
 WHERE s.file_seq >= ls.start_seq
 """
+
+
+SNAPSHOT_ROWS_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT e.file_name, e.pos, e.video_id, e.title, e.published_at, e.duration, e.duration_readable,
+  e.view_count, e.like_count, e.comment_count, uf.channel_id, uf.channel_handle,
+  uf.extraction_time
+FROM snapshot_entries e JOIN uf USING (file_name)
+"""
+
+SNAPSHOT_DEDUP_LAST_SQL = """
+SELECT DISTINCT file_name, pos, video_id, title, published_at, duration, duration_readable,
+  view_count, like_count, comment_count
+FROM snapshot_entries e
+WHERE video_id IS NOT NULL
+  AND pos = (SELECT max(pos) FROM snapshot_entries x
+             WHERE x.file_name = e.file_name AND x.video_id = e.video_id)
+"""
+
+_COUNTER = """CASE WHEN {c} IS NULL THEN 0::BIGINT
+  WHEN regexp_full_match({c}, '[0-9]+') THEN try_cast({c} AS BIGINT) END"""
+
+
+def counter_sql(column: str) -> str:
+    return _COUNTER.format(c=column)
+
+
+ENTRY_COUNTERS_SQL = f"""
+SELECT DISTINCT file_name, pos, {counter_sql('view_count')} AS view_count,
+  {counter_sql('like_count')} AS like_count, {counter_sql('comment_count')} AS comment_count
+FROM snapshot_entries
+"""
+
+MALFORMED_COUNTERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM snapshot_entries),
+k AS (
+  SELECT d.*, video_id IS NOT NULL AND
+    pos = max(pos) OVER (PARTITION BY file_name, video_id) AS kept
+  FROM d
+),
+cells AS (
+  SELECT file_name, pos, video_id, 'view_count' AS column_name, view_count AS raw_value, kept FROM k
+  UNION ALL SELECT file_name, pos, video_id, 'like_count', like_count, kept FROM k
+  UNION ALL SELECT file_name, pos, video_id, 'comment_count', comment_count, kept FROM k
+)
+SELECT * FROM cells WHERE raw_value IS NOT NULL AND NOT regexp_full_match(raw_value, '[0-9]+')
+"""
+
+ENTRY_TIMESTAMPS_SQL = f"""
+SELECT DISTINCT e.file_name, e.pos, {iso_ts('e.published_at')} AS published_ts,
+  {iso_ts('f.extraction_date')} AS extraction_ts
+FROM snapshot_entries e JOIN snapshot_files f USING (file_name)
+"""
+
+_DURATION_RE = r"'^P(?:([0-9]+)W)?(?:([0-9]+)D)?(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$'"
+
+
+def duration_seconds_sql(column: str) -> str:
+    """Total seconds of a valid duration (decimal), else null."""
+    parts = []
+    for group, factor in ((1, 604800), (2, 86400), (3, 3600), (4, 60), (5, 1)):
+        parts.append(f"coalesce(try_cast(nullif(regexp_extract({column}, {_DURATION_RE}, {group}), '') "
+                     f"AS DECIMAL(24,6)), 0) * {factor}")
+    valid = (f"(regexp_matches({column}, {_DURATION_RE}) AND regexp_matches({column}, '[WDHMS]$'))")
+    return f"CASE WHEN {valid} THEN CAST(({' + '.join(parts)}) AS DECIMAL(18,6)) END"
+
+
+def duration_valid_sql(column: str) -> str:
+    return f"coalesce(regexp_matches({column}, {_DURATION_RE}) AND regexp_matches({column}, '[WDHMS]$'), false)"
+
+
+DURATION_ENRICH_SQL = f"""
+WITH d AS (SELECT DISTINCT duration FROM snapshot_entries WHERE duration IS NOT NULL),
+s AS (SELECT duration, {duration_valid_sql('duration')} AS valid,
+        {duration_seconds_sql('duration')} AS total_seconds FROM d)
+SELECT duration, valid, total_seconds,
+  to_microseconds(CAST(round(total_seconds * 1000000) AS BIGINT)) AS duration_seconds,
+  CASE WHEN total_seconds IS NULL THEN NULL WHEN total_seconds < 60 THEN 'short' ELSE 'long' END
+    AS duration_label
+FROM s
+"""
+
+
+def readable_sql(column: str) -> str:
+    secs = f"coalesce(CAST(floor({duration_seconds_sql(column)}) AS BIGINT), 0)"
+    return (f"(CASE WHEN {secs} >= 3600 THEN printf('%d:%02d:%02d', {secs} // 3600, "
+            f"({secs} % 3600) // 60, {secs} % 60) ELSE printf('%d:%02d', ({secs} % 3600) // 60, "
+            f"{secs} % 60) END)")
+
+
+DURATION_READABLE_AUDIT_SQL = f"""
+WITH d AS (SELECT DISTINCT file_name, pos, duration, duration_readable FROM snapshot_entries),
+r AS (SELECT file_name, pos, duration, duration_readable AS stored,
+        {readable_sql('duration')} AS expected FROM d)
+SELECT * FROM r WHERE stored IS DISTINCT FROM expected
+"""
+
+LATEST_SNAPSHOT_FILE_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT channel_id, file_name, modified_at, extraction_time,
+  extraction_time >= max(extraction_time) OVER (PARTITION BY channel_id) AS newest_extraction
+FROM uf
+QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY modified_at DESC, file_name DESC) = 1
+"""
+
+CROSS_CHANNEL_CLAIMS_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT e.video_id, count(DISTINCT uf.channel_id) AS channels,
+  list_sort(list(DISTINCT uf.channel_id)) AS channel_ids, min(uf.extraction_time) AS first_seen
+FROM snapshot_entries e JOIN uf USING (file_name)
+WHERE e.video_id IS NOT NULL
+GROUP BY e.video_id HAVING count(DISTINCT uf.channel_id) > 1
+"""
+
+# Consecutive applied files of a channel, joined on the video.
+_PAIRS = APPLIED_SNAPSHOT_CTES + """,
+pairs AS (
+  SELECT n.channel_id, n.video_id, n.extraction_time, o.extraction_time AS prev_time,
+    n.title, o.title AS prev_title, n.view_count, o.view_count AS prev_view_count,
+    n.like_count, o.like_count AS prev_like_count, n.comment_count,
+    o.comment_count AS prev_comment_count, n.file_name
+  FROM s n JOIN s o ON n.channel_id = o.channel_id AND n.video_id = o.video_id
+   AND o.file_seq = n.file_seq - 1
+)
+"""
+
+VIDEO_DAILY_DELTAS_SQL = _PAIRS + """
+SELECT channel_id, video_id, extraction_time,
+  date_diff('microsecond', prev_time, extraction_time) / 3600000000.0 AS hours,
+  view_count - prev_view_count AS view_delta, like_count - prev_like_count AS like_delta,
+  comment_count - prev_comment_count AS comment_delta
+FROM pairs
+"""
+
+SNAPSHOT_DIFF_SQL = APPLIED_SNAPSHOT_CTES + """,
+nf AS (SELECT n.channel_id, n.file_name, n.file_seq, o.file_name AS prev_file
+       FROM af n JOIN af o ON n.channel_id = o.channel_id AND o.file_seq = n.file_seq - 1),
+new_side AS (SELECT s.* FROM s JOIN nf USING (file_name)),
+old_side AS (SELECT nf.file_name AS new_file, s.* FROM s JOIN nf ON s.file_name = nf.prev_file)
+SELECT nf.channel_id, nf.file_name, coalesce(n.video_id, o.video_id) AS video_id,
+  CASE WHEN o.video_id IS NULL THEN 'insert' WHEN n.video_id IS NULL THEN 'delete' ELSE 'update' END
+    AS action,
+  CASE WHEN n.video_id IS NOT NULL AND o.video_id IS NOT NULL THEN
+    (n.title IS DISTINCT FROM o.title OR n.view_count IS DISTINCT FROM o.view_count
+     OR n.like_count IS DISTINCT FROM o.like_count OR n.comment_count IS DISTINCT FROM o.comment_count)
+  END AS changed
+FROM nf
+JOIN (SELECT n.file_name AS nfile, n.video_id AS nvid, o.new_file AS ofile, o.video_id AS ovid
+      FROM new_side n FULL JOIN old_side o ON n.file_name = o.new_file AND n.video_id = o.video_id) j
+  ON nf.file_name = coalesce(j.nfile, j.ofile)
+LEFT JOIN new_side n ON n.file_name = j.nfile AND n.video_id = j.nvid
+LEFT JOIN old_side o ON o.new_file = j.ofile AND o.video_id = j.ovid
+"""
+
+CHANNEL_DAILY_TOTALS_SQL = APPLIED_SNAPSHOT_CTES + f"""
+SELECT af.channel_id, af.channel_handle, af.extraction_time,
+  count(s.video_id) AS videos, coalesce(sum(s.view_count), 0)::BIGINT AS views,
+  coalesce(sum(s.like_count), 0)::BIGINT AS likes,
+  coalesce(sum(s.comment_count), 0)::BIGINT AS comments,
+  count(*) FILTER (WHERE s.video_id IS NOT NULL AND {duration_seconds_sql('s.duration')} < 60) AS shorts
+FROM af LEFT JOIN s USING (file_name)
+GROUP BY af.channel_id, af.channel_handle, af.extraction_time
+"""
+
+TOP_GROWTH_VIDEOS_SQL = APPLIED_SNAPSHOT_CTES + """,
+g AS (
+  SELECT l.channel_id, l.video_id, l.view_count - f.view_count AS gain, l.title
+  FROM s l JOIN s f ON l.channel_id = f.channel_id AND l.video_id = f.video_id
+  WHERE l.file_seq = l.last_seq AND f.file_seq = 1
+    AND l.view_count IS NOT NULL AND f.view_count IS NOT NULL
+)
+SELECT channel_id, CAST(rank AS INTEGER) AS rank, video_id, gain, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel_id ORDER BY gain DESC, video_id) AS rank FROM g
+) WHERE rank <= 10
+"""
+
+COUNTER_REGRESSIONS_SQL = _PAIRS + """
+SELECT video_id, extraction_time, 'view_count' AS column_name, prev_view_count AS before,
+  view_count AS after FROM pairs WHERE view_count < prev_view_count
+UNION ALL
+SELECT video_id, extraction_time, 'like_count', prev_like_count, like_count FROM pairs
+WHERE like_count < prev_like_count
+UNION ALL
+SELECT video_id, extraction_time, 'comment_count', prev_comment_count, comment_count FROM pairs
+WHERE comment_count < prev_comment_count
+"""
+
+TITLE_CHANGE_LOG_SQL = _PAIRS + """
+SELECT video_id, extraction_time AS changed_at, prev_title AS old_title, title AS new_title
+FROM pairs WHERE title IS DISTINCT FROM prev_title
+"""
+
+VIDEO_PRESENCE_SPANS_SQL = APPLIED_SNAPSHOT_CTES + """,
+r AS (
+  SELECT channel_id, video_id, file_seq, last_seq, extraction_time,
+    file_seq - row_number() OVER (PARTITION BY channel_id, video_id ORDER BY file_seq) AS grp
+  FROM s
+)
+SELECT channel_id, video_id,
+  CAST(row_number() OVER (PARTITION BY channel_id, video_id ORDER BY min(file_seq)) AS INTEGER) AS span_no,
+  min(extraction_time) AS first_seen, max(extraction_time) AS last_seen,
+  CAST(count(*) AS INTEGER) AS files, bool_or(file_seq = last_seq) AS open
+FROM r GROUP BY channel_id, video_id, grp
+"""
+
+CHANNEL_DAILY_CHURN_SQL = APPLIED_SNAPSHOT_CTES + """,
+nf AS (SELECT n.channel_id, n.extraction_time, n.file_name, n.file_seq, o.file_name AS prev_file
+       FROM af n JOIN af o ON n.channel_id = o.channel_id AND o.file_seq = n.file_seq - 1)
+SELECT nf.channel_id, nf.extraction_time,
+  (SELECT count(*) FROM s x WHERE x.file_name = nf.file_name AND NOT EXISTS
+     (SELECT 1 FROM s y WHERE y.file_name = nf.prev_file AND y.video_id = x.video_id)) AS inserted,
+  (SELECT count(*) FROM s x WHERE x.file_name = nf.file_name AND NOT EXISTS
+     (SELECT 1 FROM s y WHERE y.file_name = nf.prev_file AND y.video_id = x.video_id)
+     AND EXISTS (SELECT 1 FROM s z WHERE z.channel_id = nf.channel_id AND z.file_seq < nf.file_seq
+                 AND z.video_id = x.video_id)) AS returned,
+  (SELECT count(*) FROM s y WHERE y.file_name = nf.prev_file AND NOT EXISTS
+     (SELECT 1 FROM s x WHERE x.file_name = nf.file_name AND x.video_id = y.video_id)) AS deleted,
+  (SELECT count(*) FROM s x WHERE x.file_name = nf.file_name AND EXISTS
+     (SELECT 1 FROM s y WHERE y.file_name = nf.prev_file AND y.video_id = x.video_id)) AS kept
+FROM nf
+"""
+
+FROZEN_DURATION_DRIFT_SQL = LIVE_RUNS_CTES + """
+SELECT live.video_id, live.channel_id, fr.duration AS stored_duration,
+  live.duration AS latest_duration
+FROM live JOIN first_row fr ON fr.video_id = live.video_id AND fr.channel_id = live.channel_id
+WHERE fr.duration IS DISTINCT FROM live.duration
+"""
+
+DELETED_VIDEOS_LOG_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT o.channel_id, o.video_id, nf.extraction_time AS deleted_at, o.title AS last_title,
+  o.view_count AS last_views,
+  EXISTS (SELECT 1 FROM s z WHERE z.channel_id = o.channel_id AND z.video_id = o.video_id
+          AND z.file_seq > nf.file_seq) AS returned
+FROM s o JOIN af nf ON nf.channel_id = o.channel_id AND nf.file_seq = o.file_seq + 1
+WHERE NOT EXISTS (SELECT 1 FROM s n WHERE n.file_name = nf.file_name AND n.video_id = o.video_id)
+"""
+
+CAPTURE_LAG_SQL = APPLIED_SNAPSHOT_CTES + f""",
+firsts AS (
+  SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY channel_id, video_id ORDER BY file_seq) = 1
+)
+SELECT channel_id, video_id, {iso_ts('published_at')} AS published_at,
+  extraction_time AS first_seen,
+  date_diff('microsecond', {iso_ts('published_at')}, extraction_time) / 3600000000.0 AS lag_hours
+FROM firsts WHERE file_seq > 1 AND {iso_ts('published_at')} IS NOT NULL
+"""
+
+SNAPSHOT_FILE_AUDIT_SQL = APPLIED_SNAPSHOT_CTES + """,
+st AS (
+  SELECT file_name, count(*) AS entries, count(DISTINCT pos) AS distinct_entries,
+    count(DISTINCT video_id) AS videos,
+    count(DISTINCT pos) FILTER (WHERE video_id IS NOT NULL) AS with_id
+  FROM snapshot_entries GROUP BY file_name
+),
+rp AS (
+  SELECT file_name, row_number() OVER (PARTITION BY channel_id, extraction_time
+                                       ORDER BY modified_at, file_name) > 1 AS replay
+  FROM uf
+)
+SELECT f.file_name, (uf.file_name IS NOT NULL) AS usable,
+  coalesce(st.entries, 0) AS entries, coalesce(st.distinct_entries, 0) AS distinct_entries,
+  coalesce(st.videos, 0) AS videos, coalesce(st.with_id, 0) - coalesce(st.videos, 0) AS superseded,
+  CASE WHEN uf.file_name IS NOT NULL THEN
+    date_diff('microsecond', uf.extraction_time, uf.modified_at) / 3600000000.0 END AS delay_hours,
+  coalesce(rp.replay, false) AS replay
+FROM snapshot_files f LEFT JOIN uf USING (file_name) LEFT JOIN st USING (file_name)
+LEFT JOIN rp USING (file_name)
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = APPLIED_SNAPSHOT_CTES + """,
+d AS (SELECT DISTINCT channel_id, CAST(extraction_time AS DATE) AS day FROM uf),
+b AS (SELECT channel_id, min(day) AS lo, max(day) AS hi FROM d GROUP BY channel_id),
+cal AS (SELECT channel_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT channel_id, day FROM cal EXCEPT SELECT channel_id, day FROM d
+"""
+
+CHANNEL_HANDLE_HISTORY_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT channel_id, channel_handle, min(extraction_time) AS first_seen,
+  max(extraction_time) AS last_seen, count(*) AS files
+FROM uf GROUP BY channel_id, channel_handle
+"""
+
+APPROX_DISTINCT_VIDEOS_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT uf.channel_id, CAST(uf.extraction_time AS DATE) AS day,
+  CAST(count(DISTINCT e.video_id) AS DOUBLE) AS videos_estimate
+FROM snapshot_entries e JOIN uf USING (file_name)
+WHERE e.video_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
