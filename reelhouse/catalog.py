@@ -9,6 +9,7 @@ from __future__ import annotations
 from reelhouse.plans import archive_jobs as archive
 from reelhouse.plans import reference_sql as ref
 from reelhouse.plans import replay_jobs as replay
+from reelhouse.plans import warehouse_jobs as warehouse
 
 JOBS = {
     "live_video_latest_stats": replay.live_video_latest_stats,
@@ -42,6 +43,28 @@ JOBS = {
     "archive_envelopes": archive.archive_envelopes,
     "approx_distinct_videos": archive.approx_distinct_videos,
     "approx_view_quantiles": archive.approx_view_quantiles,
+    "videos_latest_stats": warehouse.videos_latest_stats,
+    "video_stats_history": warehouse.video_stats_history,
+    "duration_distribution": warehouse.duration_distribution,
+    "engagement_rates": warehouse.engagement_rates,
+    "stats_as_of": warehouse.stats_as_of,
+    "daily_stats_grid": warehouse.daily_stats_grid,
+    "history_replay_pairs": warehouse.history_replay_pairs,
+    "history_compaction": warehouse.history_compaction,
+    "orphan_history": warehouse.orphan_history,
+    "publish_cadence_weekly": warehouse.publish_cadence_weekly,
+    "channel_view_rollup": warehouse.channel_view_rollup,
+    "shorts_share_by_channel": warehouse.shorts_share_by_channel,
+    "duplicate_titles_in_channel": warehouse.duplicate_titles_in_channel,
+    "channel_summary": warehouse.channel_summary,
+    "view_trend_slopes": warehouse.view_trend_slopes,
+    "approx_title_token_top": warehouse.approx_title_token_top,
+    "export_handover_gaps": warehouse.export_handover_gaps,
+    "quality_checks_dimension": warehouse.quality_checks_dimension,
+    "quality_checks_history": warehouse.quality_checks_history,
+    "quality_checks_staging": warehouse.quality_checks_staging,
+    "quality_failed_rows": warehouse.quality_failed_rows,
+    "warehouse_import": warehouse.warehouse_import_violations,
 }
 
 REFERENCE_SQL = {
@@ -72,4 +95,20 @@ REFERENCE_SQL = {
     "capture_lag": ref.CAPTURE_LAG_SQL,
     "deleted_videos_log": ref.DELETED_VIDEOS_LOG_SQL,
     "approx_distinct_videos": ref.APPROX_DISTINCT_VIDEOS_SQL,
+    "videos_latest_stats": ref.VIDEOS_LATEST_STATS_SQL,
+    "video_stats_history": ref.VIDEO_STATS_HISTORY_SQL,
+    "duration_distribution": ref.DURATION_DISTRIBUTION_SQL,
+    "engagement_rates": ref.ENGAGEMENT_RATES_SQL,
+    "history_replay_pairs": ref.HISTORY_REPLAY_PAIRS_SQL,
+    "history_compaction": ref.HISTORY_COMPACTION_SQL,
+    "orphan_history": ref.ORPHAN_HISTORY_SQL,
+    "publish_cadence_weekly": ref.PUBLISH_CADENCE_WEEKLY_SQL,
+    "channel_view_rollup": ref.CHANNEL_VIEW_ROLLUP_SQL,
+    "shorts_share_by_channel": ref.SHORTS_SHARE_BY_CHANNEL_SQL,
+    "channel_summary": ref.CHANNEL_SUMMARY_SQL,
+    "export_handover_gaps": ref.EXPORT_HANDOVER_GAPS_SQL,
+    "warehouse_import": ref.WAREHOUSE_IMPORT_SQL,
+    "quality_checks_dimension": ref.QUALITY_CHECKS_DIMENSION_SQL,
+    "quality_checks_history": ref.QUALITY_CHECKS_HISTORY_SQL,
+    "quality_failed_rows": ref.QUALITY_FAILED_ROWS_SQL,
 }

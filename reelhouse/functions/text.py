@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # Ship these helpers by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,12 +33,12 @@ def normalize_title_text(value: str) -> str:
     return _SPACE_RUN.sub(" ", fold_text(value)).strip()
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize_title_udf(titles: pd.Series) -> pd.Series:
     return titles.map(lambda v: None if v is None else normalize_title_text(v))
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _fold_udf(titles: pd.Series) -> pd.Series:
     return titles.map(lambda v: None if v is None else fold_text(v))
 

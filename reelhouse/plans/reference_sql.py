@@ -390,3 +390,204 @@ WHERE e.video_id IS NOT NULL
 GROUP BY 1, 2
 """
 
+
+# ------------------------------------------------------ exported warehouse
+
+_LATEST_STATS = """
+ls AS (SELECT * FROM warehouse_stats WHERE video_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY recorded_at DESC, id DESC) = 1)
+"""
+
+VIDEOS_LATEST_STATS_SQL = "WITH" + _LATEST_STATS + """
+SELECT v.video_id, v.title, v.published_at, v.duration_readable, ls.view_count, ls.like_count,
+  ls.comment_count, ls.recorded_at AS stats_date
+FROM warehouse_videos v JOIN ls USING (video_id)
+"""
+
+VIDEO_STATS_HISTORY_SQL = """
+SELECT s.video_id, v.title, v.channel_handle, s.view_count, s.like_count, s.comment_count,
+  s.recorded_at, v.published_at
+FROM warehouse_stats s JOIN warehouse_videos v USING (video_id)
+"""
+
+DURATION_DISTRIBUTION_SQL = """
+SELECT duration_label, count(*) AS videos,
+  100.0 * count(*) / (SELECT count(*) FROM warehouse_videos) AS pct
+FROM warehouse_videos GROUP BY duration_label
+"""
+
+ENGAGEMENT_RATES_SQL = "WITH" + _LATEST_STATS + """
+SELECT v.video_id, v.channel_id, ls.view_count,
+  CASE WHEN ls.view_count > 0 THEN ls.like_count / ls.view_count END AS like_rate,
+  CASE WHEN ls.view_count > 0 THEN ls.comment_count / ls.view_count END AS comment_rate
+FROM warehouse_videos v JOIN ls USING (video_id)
+"""
+
+HISTORY_REPLAY_PAIRS_SQL = """
+SELECT video_id, recorded_at, count(*) AS copies, list_sort(list(id)) AS ids,
+  count(DISTINCT (view_count, like_count, comment_count)) = 1 AS identical
+FROM warehouse_stats GROUP BY video_id, recorded_at HAVING count(*) >= 2
+"""
+
+HISTORY_COMPACTION_SQL = """
+SELECT * FROM warehouse_stats s
+WHERE id = (SELECT max(id) FROM warehouse_stats x
+            WHERE x.video_id IS NOT DISTINCT FROM s.video_id AND x.recorded_at = s.recorded_at)
+"""
+
+ORPHAN_HISTORY_SQL = """
+SELECT video_id, count(*) AS rows, min(recorded_at) AS first_recorded,
+  max(recorded_at) AS last_recorded, arg_max(view_count, (recorded_at, id)) AS last_views
+FROM warehouse_stats s
+WHERE video_id IS NOT NULL AND video_id NOT IN (SELECT video_id FROM warehouse_videos)
+GROUP BY video_id
+"""
+
+PUBLISH_CADENCE_WEEKLY_SQL = """
+SELECT channel_id, CAST(date_trunc('week', published_at) AS DATE) AS week, count(*) AS videos,
+  count(*) FILTER (WHERE duration_seconds < 60) AS shorts
+FROM warehouse_videos WHERE published_at IS NOT NULL GROUP BY 1, 2
+"""
+
+CHANNEL_VIEW_ROLLUP_SQL = "WITH" + _LATEST_STATS + """,
+j AS (SELECT v.channel_id, v.duration_label, ls.view_count FROM warehouse_videos v JOIN ls USING (video_id))
+SELECT 0 AS level, channel_id, duration_label, count(*) AS videos,
+  coalesce(sum(view_count), 0)::BIGINT AS views FROM j GROUP BY channel_id, duration_label
+UNION ALL
+SELECT 1, channel_id, NULL, count(*), coalesce(sum(view_count), 0)::BIGINT FROM j GROUP BY channel_id
+UNION ALL
+SELECT 2, NULL, NULL, count(*), coalesce(sum(view_count), 0)::BIGINT FROM j
+"""
+
+SHORTS_SHARE_BY_CHANNEL_SQL = """
+SELECT channel_id, count(*) AS videos, count(duration_seconds) AS known,
+  count(*) FILTER (WHERE duration_seconds < 60) AS shorts,
+  CASE WHEN count(duration_seconds) > 0 THEN
+    (count(*) FILTER (WHERE duration_seconds < 60)) / count(duration_seconds) END AS share,
+  count(*) FILTER (WHERE duration_seconds IS NOT NULL AND duration_label IS DISTINCT FROM
+    CASE WHEN duration_seconds < 60 THEN 'short' ELSE 'long' END) AS mislabeled
+FROM warehouse_videos GROUP BY channel_id
+"""
+
+CHANNEL_SUMMARY_SQL = "WITH" + _LATEST_STATS + """
+SELECT v.channel_id, max(v.channel_handle) AS channel_handle, count(*) AS videos,
+  count(*) FILTER (WHERE v.duration_label = 'short') AS shorts,
+  max(v.published_at) AS newest_published, count(ls.video_id) AS with_stats,
+  coalesce(sum(ls.view_count), 0)::BIGINT AS views
+FROM warehouse_videos v LEFT JOIN ls USING (video_id) GROUP BY v.channel_id
+"""
+
+EXPORT_HANDOVER_GAPS_SQL = APPLIED_SNAPSHOT_CTES + """,
+ch AS (SELECT DISTINCT channel_id FROM af
+       WHERE channel_id IN (SELECT channel_id FROM warehouse_videos)),
+ex AS (SELECT DISTINCT channel_id, video_id FROM warehouse_videos WHERE channel_id IN (SELECT channel_id FROM ch)),
+fs AS (SELECT channel_id, video_id FROM s WHERE file_seq = 1 AND channel_id IN (SELECT channel_id FROM ch))
+SELECT channel_id, video_id, 'export_only' AS side FROM (SELECT * FROM ex EXCEPT SELECT * FROM fs)
+UNION ALL
+SELECT channel_id, video_id, 'snapshot_only' FROM (SELECT * FROM fs EXCEPT SELECT * FROM ex)
+"""
+
+WAREHOUSE_IMPORT_SQL = """
+WITH v AS (SELECT * FROM warehouse_videos), h AS (SELECT * FROM warehouse_stats)
+SELECT 'dimension' AS table_name, video_id AS row_key, 'not_null(video_id)' AS constraint_name FROM v WHERE video_id IS NULL
+UNION ALL SELECT 'dimension', video_id, 'not_null(title)' FROM v WHERE title IS NULL
+UNION ALL SELECT 'dimension', video_id, 'not_null(published_at)' FROM v WHERE published_at IS NULL
+UNION ALL SELECT 'dimension', video_id, 'not_null(channel_id)' FROM v WHERE channel_id IS NULL
+UNION ALL SELECT 'dimension', video_id, 'max_length(video_id)' FROM v WHERE length(video_id) > 50
+UNION ALL SELECT 'dimension', video_id, 'max_length(duration)' FROM v WHERE length(duration) > 50
+UNION ALL SELECT 'dimension', video_id, 'max_length(duration_readable)' FROM v WHERE length(duration_readable) > 20
+UNION ALL SELECT 'dimension', video_id, 'max_length(duration_label)' FROM v WHERE length(duration_label) > 10
+UNION ALL SELECT 'dimension', video_id, 'max_length(channel_id)' FROM v WHERE length(channel_id) > 50
+UNION ALL SELECT 'dimension', video_id, 'max_length(channel_handle)' FROM v WHERE length(channel_handle) > 100
+UNION ALL SELECT 'dimension', video_id, 'unique(video_id)' FROM v WHERE video_id IS NOT NULL GROUP BY video_id HAVING count(*) > 1
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'not_null(id)' FROM h WHERE id IS NULL
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'not_null(video_id)' FROM h WHERE video_id IS NULL
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'not_null(recorded_at)' FROM h WHERE recorded_at IS NULL
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'max_length(video_id)' FROM h WHERE length(video_id) > 50
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'unique(id)' FROM h WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'history', CAST(id AS VARCHAR), 'foreign_key(video_id)' FROM h
+  WHERE video_id IS NOT NULL AND video_id NOT IN (SELECT video_id FROM v WHERE video_id IS NOT NULL)
+"""
+
+# ------------------------------------------------------------ quality checks
+# "now" defaults to midnight after the table's newest load time.
+
+_EXPORT_NOW = "(SELECT date_trunc('day', max(updated_at)) + INTERVAL 1 DAY FROM warehouse_videos)"
+_HISTORY_NOW = "(SELECT date_trunc('day', max(created_at)) + INTERVAL 1 DAY FROM warehouse_stats)"
+
+
+def _fresh(column: str, table: str, now: str) -> str:
+    return (f"(SELECT CAST(floor(date_diff('microsecond', max({column}), {now}) / 1000000.0) AS BIGINT)"
+            f" FROM {table})")
+
+
+QUALITY_CHECKS_DIMENSION_SQL = f"""
+WITH v AS (SELECT * FROM warehouse_videos),
+m AS (
+  SELECT 'dim01' AS check_id, 'row_count' AS kind, NULL AS column_name, (SELECT count(*) FROM v) AS value
+  UNION ALL SELECT 'dim02', 'missing', 'video_id', (SELECT count(*) FROM v WHERE video_id IS NULL)
+  UNION ALL SELECT 'dim03', 'missing', 'title', (SELECT count(*) FROM v WHERE title IS NULL)
+  UNION ALL SELECT 'dim04', 'missing', 'published_at', (SELECT count(*) FROM v WHERE published_at IS NULL)
+  UNION ALL SELECT 'dim05', 'missing', 'channel_id', (SELECT count(*) FROM v WHERE channel_id IS NULL)
+  UNION ALL SELECT 'dim06', 'missing', 'duration_seconds', (SELECT count(*) FROM v WHERE duration_seconds IS NULL)
+  UNION ALL SELECT 'dim07', 'missing', 'duration_label', (SELECT count(*) FROM v WHERE duration_label IS NULL)
+  UNION ALL SELECT 'dim08', 'length', 'video_id', (SELECT count(*) FROM v WHERE length(video_id) <> 11)
+  UNION ALL SELECT 'dim09', 'length', 'title', (SELECT count(*) FROM v WHERE length(title) < 1 OR length(title) > 500)
+  UNION ALL SELECT 'dim10', 'valid_values', 'duration_label', (SELECT count(*) FROM v WHERE duration_label NOT IN ('short', 'long'))
+  UNION ALL SELECT 'dim11', 'failed_rows', NULL, (SELECT count(*) FROM v WHERE duration_label = 'short' AND duration_seconds >= 60)
+  UNION ALL SELECT 'dim12', 'failed_rows', NULL, (SELECT count(*) FROM v WHERE duration_label = 'long' AND duration_seconds < 60)
+  UNION ALL SELECT 'dim13', 'failed_rows', NULL, (SELECT count(*) FROM v WHERE duration_seconds IS NULL)
+  UNION ALL SELECT 'dim14', 'duplicates', 'video_id', (SELECT count(*) FROM (SELECT video_id FROM v WHERE video_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'dim15', 'freshness', 'created_at', {_fresh('created_at', 'v', _EXPORT_NOW)}
+  UNION ALL SELECT 'dim16', 'freshness', 'updated_at', {_fresh('updated_at', 'v', _EXPORT_NOW)}
+  UNION ALL SELECT 'dim17', 'failed_rows', NULL, (SELECT count(*) FROM v WHERE published_at > {_EXPORT_NOW})
+)
+SELECT check_id, 'dimension' AS table_name, kind, column_name, CAST(value AS BIGINT) AS value,
+  CASE WHEN kind = 'row_count' THEN (CASE WHEN value > 0 THEN 'pass' ELSE 'fail' END)
+       WHEN kind = 'freshness' THEN (CASE WHEN value < 86400 THEN 'pass' ELSE 'fail' END)
+       ELSE (CASE WHEN value = 0 THEN 'pass' ELSE 'fail' END) END AS outcome
+FROM m
+"""
+
+QUALITY_CHECKS_HISTORY_SQL = f"""
+WITH h AS (SELECT * FROM warehouse_stats),
+m AS (
+  SELECT 'his01' AS check_id, 'row_count' AS kind, NULL AS column_name, (SELECT count(*) FROM h) AS value
+  UNION ALL SELECT 'his02', 'missing', 'video_id', (SELECT count(*) FROM h WHERE video_id IS NULL)
+  UNION ALL SELECT 'his03', 'missing', 'view_count', (SELECT count(*) FROM h WHERE view_count IS NULL)
+  UNION ALL SELECT 'his04', 'missing', 'like_count', (SELECT count(*) FROM h WHERE like_count IS NULL)
+  UNION ALL SELECT 'his05', 'missing', 'comment_count', (SELECT count(*) FROM h WHERE comment_count IS NULL)
+  UNION ALL SELECT 'his06', 'missing', 'recorded_at', (SELECT count(*) FROM h WHERE recorded_at IS NULL)
+  UNION ALL SELECT 'his07', 'valid_min', 'view_count', (SELECT count(*) FROM h WHERE view_count < 0)
+  UNION ALL SELECT 'his08', 'valid_min', 'like_count', (SELECT count(*) FROM h WHERE like_count < 0)
+  UNION ALL SELECT 'his09', 'valid_min', 'comment_count', (SELECT count(*) FROM h WHERE comment_count < 0)
+  UNION ALL SELECT 'his10', 'failed_rows', NULL, (SELECT count(*) FROM h WHERE like_count > view_count)
+  UNION ALL SELECT 'his11', 'failed_rows', NULL, (SELECT count(*) FROM h WHERE comment_count > view_count)
+  UNION ALL SELECT 'his12', 'failed_rows', NULL, (SELECT count(*) FROM h WHERE recorded_at > {_HISTORY_NOW})
+  UNION ALL SELECT 'his13', 'freshness', 'recorded_at', {_fresh('recorded_at', 'h', _HISTORY_NOW)}
+  UNION ALL SELECT 'his14', 'freshness', 'created_at', {_fresh('created_at', 'h', _HISTORY_NOW)}
+  UNION ALL SELECT 'his15', 'reference', 'video_id', (SELECT count(*) FROM h WHERE video_id IS NOT NULL
+      AND video_id NOT IN (SELECT video_id FROM warehouse_videos WHERE video_id IS NOT NULL))
+  UNION ALL SELECT 'his16', 'failed_rows', NULL, (SELECT count(*) FROM h WHERE view_count = 0 AND like_count > 0)
+  UNION ALL SELECT 'his17', 'failed_rows', NULL, (SELECT count(*) FROM h WHERE view_count = 0 AND comment_count > 0)
+)
+SELECT check_id, 'history' AS table_name, kind, column_name, CAST(value AS BIGINT) AS value,
+  CASE WHEN kind = 'row_count' THEN (CASE WHEN value > 0 THEN 'pass' ELSE 'fail' END)
+       WHEN kind = 'freshness' THEN (CASE WHEN value < 86400 THEN 'pass' ELSE 'fail' END)
+       ELSE (CASE WHEN value = 0 THEN 'pass' ELSE 'fail' END) END AS outcome
+FROM m
+"""
+
+QUALITY_FAILED_ROWS_SQL = f"""
+SELECT 'dim11' AS check_id, 'dimension' AS table_name, video_id AS row_key FROM warehouse_videos
+  WHERE duration_label = 'short' AND duration_seconds >= 60
+UNION ALL SELECT 'dim12', 'dimension', video_id FROM warehouse_videos
+  WHERE duration_label = 'long' AND duration_seconds < 60
+UNION ALL SELECT 'dim13', 'dimension', video_id FROM warehouse_videos WHERE duration_seconds IS NULL
+UNION ALL SELECT 'dim17', 'dimension', video_id FROM warehouse_videos WHERE published_at > {_EXPORT_NOW}
+UNION ALL SELECT 'his10', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE like_count > view_count
+UNION ALL SELECT 'his11', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE comment_count > view_count
+UNION ALL SELECT 'his12', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE recorded_at > {_EXPORT_NOW}
+UNION ALL SELECT 'his16', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE view_count = 0 AND like_count > 0
+UNION ALL SELECT 'his17', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE view_count = 0 AND comment_count > 0
+"""
