@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from reelhouse.plans import archive_jobs as archive
+from reelhouse.plans import extract_jobs as extract
 from reelhouse.plans import reference_sql as ref
 from reelhouse.plans import replay_jobs as replay
 from reelhouse.plans import warehouse_jobs as warehouse
@@ -65,6 +66,14 @@ JOBS = {
     "quality_checks_staging": warehouse.quality_checks_staging,
     "quality_failed_rows": warehouse.quality_failed_rows,
     "warehouse_import": warehouse.warehouse_import_violations,
+    "channel_resolve": extract.channel_resolve,
+    "playlist_video_ids": extract.playlist_video_ids,
+    "id_batches": extract.id_batches,
+    "video_details_flatten": extract.video_details_flatten,
+    "extract_channel_snapshots": extract.extract_channel_snapshots,
+    "declared_count_reconciliation": extract.declared_count_reconciliation,
+    "undetailed_videos": extract.undetailed_videos,
+    "api_archive_reconciliation": extract.api_archive_reconciliation,
 }
 
 REFERENCE_SQL = {
@@ -111,4 +120,10 @@ REFERENCE_SQL = {
     "quality_checks_dimension": ref.QUALITY_CHECKS_DIMENSION_SQL,
     "quality_checks_history": ref.QUALITY_CHECKS_HISTORY_SQL,
     "quality_failed_rows": ref.QUALITY_FAILED_ROWS_SQL,
+    "channel_resolve": ref.CHANNEL_RESOLVE_SQL,
+    "playlist_video_ids": ref.PLAYLIST_VIDEO_IDS_SQL,
+    "id_batches": ref.ID_BATCHES_SQL,
+    "video_details_flatten": ref.VIDEO_DETAILS_FLATTEN_SQL,
+    "declared_count_reconciliation": ref.DECLARED_COUNT_RECONCILIATION_SQL,
+    "undetailed_videos": ref.UNDETAILED_VIDEOS_SQL,
 }

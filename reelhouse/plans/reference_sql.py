@@ -591,3 +591,105 @@ UNION ALL SELECT 'his12', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WH
 UNION ALL SELECT 'his16', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE view_count = 0 AND like_count > 0
 UNION ALL SELECT 'his17', 'history', CAST(id AS VARCHAR) FROM warehouse_stats WHERE view_count = 0 AND comment_count > 0
 """
+
+# ------------------------------------------------------------------ extract
+
+CHANNEL_RESOLVE_SQL = """
+SELECT response_id, channel_id, items[1].contentDetails.relatedPlaylists.uploads AS playlist_id,
+  CAST(items[1].statistics.videoCount AS BIGINT) AS video_count, coalesce(len(items), 0) > 0 AS found
+FROM channel_responses
+"""
+
+_NEWEST_RESPONSE = """
+newest AS (
+  SELECT channel_id, channel_handle, fetched_at AS run_start,
+    CAST(items[1].statistics.videoCount AS BIGINT) AS declared
+  FROM channel_responses
+  QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+runs AS (SELECT * FROM newest WHERE declared IS NOT NULL OR channel_id IN
+         (SELECT channel_id FROM channel_responses WHERE len(items) > 0
+          QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, response_id DESC) = 1))
+"""
+
+_WALK = """
+pg AS (
+  SELECT p.* FROM playlist_pages p WHERE channel_id IN (SELECT channel_id FROM runs)
+  QUALIFY row_number() OVER (PARTITION BY channel_id, page_no ORDER BY response_id) = 1
+),
+ids AS (
+  SELECT channel_id, vid AS video_id, min(page_no) AS first_page
+  FROM (SELECT channel_id, page_no, unnest(items).contentDetails.videoId AS vid FROM pg)
+  WHERE vid IS NOT NULL GROUP BY 1, 2
+),
+walk AS (
+  SELECT pg.channel_id, pg.page_no, pg.next_page_token, runs.declared,
+    (SELECT count(*) FROM ids WHERE ids.channel_id = pg.channel_id AND ids.first_page <= pg.page_no) AS seen
+  FROM pg JOIN runs USING (channel_id)
+),
+stop AS (
+  SELECT channel_id, coalesce(min(page_no) FILTER (WHERE seen >= declared OR next_page_token IS NULL),
+                              max(page_no)) AS end_page
+  FROM walk GROUP BY channel_id
+),
+walked AS (SELECT ids.channel_id, ids.video_id, CAST(ids.first_page AS INTEGER) AS first_page
+           FROM ids JOIN stop USING (channel_id) WHERE ids.first_page <= stop.end_page)
+"""
+
+PLAYLIST_VIDEO_IDS_SQL = "WITH" + _NEWEST_RESPONSE + "," + _WALK + "SELECT * FROM walked"
+
+ID_BATCHES_SQL = "WITH" + _NEWEST_RESPONSE + "," + _WALK + """,
+n AS (SELECT channel_id, video_id,
+        row_number() OVER (PARTITION BY channel_id ORDER BY video_id) AS k FROM walked)
+SELECT channel_id, CAST((k - 1) // 50 + 1 AS INTEGER) AS batch_no,
+  string_agg(video_id, ',' ORDER BY video_id) AS ids, CAST(count(*) AS INTEGER) AS size
+FROM n GROUP BY 1, 2
+"""
+
+VIDEO_DETAILS_FLATTEN_SQL = f"""
+WITH x AS (
+  SELECT response_id, channel_id, unnest(items) AS it,
+    unnest(range(0, len(items))) AS pos
+  FROM detail_batches
+)
+SELECT response_id, CAST(pos AS INTEGER) AS pos, channel_id, it.id AS video_id,
+  it.snippet.title AS title, it.snippet.publishedAt AS published_at,
+  it.contentDetails.duration AS duration, {readable_sql('it.contentDetails.duration')} AS duration_readable,
+  it.statistics.viewCount AS view_count, it.statistics.likeCount AS like_count,
+  it.statistics.commentCount AS comment_count
+FROM x
+"""
+
+_FOUND_RUNS = """
+runs AS (
+  SELECT channel_id, fetched_at AS run_start, CAST(items[1].statistics.videoCount AS BIGINT) AS declared
+  FROM channel_responses WHERE len(items) > 0
+  QUALIFY row_number() OVER (PARTITION BY channel_id ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+listed AS (
+  SELECT DISTINCT p.channel_id, vid AS video_id, page_no FROM
+  (SELECT channel_id, page_no, fetched_at, unnest(items).contentDetails.videoId AS vid FROM playlist_pages) p
+  JOIN runs r ON p.channel_id = r.channel_id AND p.fetched_at >= r.run_start WHERE vid IS NOT NULL
+),
+detailed AS (
+  SELECT DISTINCT b.channel_id, vid AS video_id FROM
+  (SELECT channel_id, fetched_at, unnest(items).id AS vid FROM detail_batches) b
+  JOIN runs r ON b.channel_id = r.channel_id AND b.fetched_at >= r.run_start WHERE vid IS NOT NULL
+)
+"""
+
+DECLARED_COUNT_RECONCILIATION_SQL = "WITH" + _FOUND_RUNS + """
+SELECT r.channel_id, r.declared,
+  (SELECT count(DISTINCT video_id) FROM listed l WHERE l.channel_id = r.channel_id) AS listed,
+  (SELECT count(*) FROM detailed d WHERE d.channel_id = r.channel_id) AS detailed,
+  (SELECT count(DISTINCT video_id) FROM listed l WHERE l.channel_id = r.channel_id
+     AND NOT EXISTS (SELECT 1 FROM detailed d WHERE d.channel_id = l.channel_id
+                     AND d.video_id = l.video_id)) AS undetailed
+FROM runs r
+"""
+
+UNDETAILED_VIDEOS_SQL = "WITH" + _FOUND_RUNS + """
+SELECT channel_id, video_id, CAST(min(page_no) AS INTEGER) AS first_page FROM listed l
+WHERE NOT EXISTS (SELECT 1 FROM detailed d WHERE d.channel_id = l.channel_id AND d.video_id = l.video_id)
+GROUP BY 1, 2
+"""
