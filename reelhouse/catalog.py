@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from reelhouse.plans import archive_jobs as archive
 from reelhouse.plans import extract_jobs as extract
+from reelhouse.plans import load_jobs as load
 from reelhouse.plans import reference_sql as ref
 from reelhouse.plans import replay_jobs as replay
 from reelhouse.plans import warehouse_jobs as warehouse
@@ -74,6 +75,8 @@ JOBS = {
     "declared_count_reconciliation": extract.declared_count_reconciliation,
     "undetailed_videos": extract.undetailed_videos,
     "api_archive_reconciliation": extract.api_archive_reconciliation,
+    "load_snapshot_archive": load.load_snapshot_archive,
+    "load_latest_snapshot": load.load_latest_snapshot,
 }
 
 REFERENCE_SQL = {
@@ -126,4 +129,6 @@ REFERENCE_SQL = {
     "video_details_flatten": ref.VIDEO_DETAILS_FLATTEN_SQL,
     "declared_count_reconciliation": ref.DECLARED_COUNT_RECONCILIATION_SQL,
     "undetailed_videos": ref.UNDETAILED_VIDEOS_SQL,
+    "load_snapshot_archive": ref.LOAD_SNAPSHOT_ARCHIVE_SQL,
+    "load_latest_snapshot": ref.LOAD_LATEST_SNAPSHOT_SQL,
 }

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reelhouse.functions.counters import COUNTER_COLUMNS
 from reelhouse.functions.durations import (duration_label, duration_total_seconds,
                                            seconds_to_interval)
-from reelhouse.functions.timestamps import iso_to_ntz
 from reelhouse.operators.snapshots import applied_files, applied_snapshots, presence
 
 STAGING_COLUMNS = ("video_id", "title", "published_at", "duration", "duration_readable",
@@ -48,14 +47,14 @@ def staging_from_presence(p: DataFrame) -> DataFrame:
     return last.select(
         "video_id",
         "title",
-        iso_to_ntz(F.col("run_first.published_at")).alias("published_at"),
+        F.col("run_first.published_ts").alias("published_at"),
         F.col("run_first.duration").alias("duration"),
         F.col("run_first.duration_readable").alias("duration_readable"),
         *COUNTER_COLUMNS,
         "channel_id",
         F.col("run_first.channel_handle").alias("channel_handle"),
         F.col("extraction_time").alias("extraction_date"),
-        F.col("run_first.extraction_time").alias("created_at"),
+        F.col("run_first.created_ts").alias("created_at"),
     )
 
 
@@ -106,7 +105,7 @@ def live_video_latest_stats(files: DataFrame, entries: DataFrame) -> DataFrame:
     return latest_stats_from_staging(staging_state(files, entries))
 
 
-def file_changes(files: DataFrame, p: DataFrame) -> DataFrame:
+def file_changes(listing: DataFrame, p: DataFrame) -> DataFrame:
     """Per applied file: snapshot videos, inserted, updated and deleted counts.
 
     One aggregation over the presence rows; deletions are counted on the
@@ -122,11 +121,11 @@ def file_changes(files: DataFrame, p: DataFrame) -> DataFrame:
                    & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("file_seq") + 1)))
         .alias("leaving"),
     )
-    af = applied_files(files)
     by_channel = Window.partitionBy("channel_id").orderBy("file_seq")
-    return (af.join(counts, ["channel_id", "file_seq"], "left")
+    return (listing.join(counts, ["channel_id", "file_seq"], "left")
             .fillna(0, subset=["videos", "inserted", "updated", "leaving"])
             .withColumn("deleted", F.coalesce(F.lag("leaving").over(by_channel), F.lit(0)))
+            .where(F.col("file_seq") >= 1)
             .select("file_name", "channel_id", F.col("extraction_time"),
                     F.col("videos").cast("bigint"), F.col("inserted").cast("bigint"),
                     F.col("updated").cast("bigint"), F.col("deleted").cast("bigint")))

@@ -99,19 +99,29 @@ def typed_counters(df: DataFrame, prefix: str = "") -> DataFrame:
     return df.withColumns({f"{prefix}{c}": counter_value(c) for c in COUNTER_COLUMNS})
 
 
-def applied_snapshots(files: DataFrame, entries: DataFrame) -> DataFrame:
-    """File snapshots of applied files, with channel, sequence and typed counters.
-
-    Columns: channel_id, channel_handle, file_name, file_seq, last_seq,
-    extraction_time, prev_time, video_id, pos, the entry's text fields (counter
-    texts as ``raw_*``) and typed ``view_count``, ``like_count``, ``comment_count``.
+def snapshots_for(listing: DataFrame, entries: DataFrame) -> DataFrame:
+    """File snapshots of the files in ``listing``, with channel, sequence and types.
+
+    ``listing`` has file_name, channel_id, channel_handle, extraction_time,
+    file_seq and last_seq (see :func:`applied_files`).  Output columns: the
+    listing's, video_id, pos, the entry's text fields (counter texts as
+    ``raw_*``), typed counters, ``published_ts`` (zoneless) and ``created_ts``
+    (the extraction time, i.e. when a first listing would be inserted).
     """
     snap = file_snapshots(entries)
     snap = snap.withColumnsRenamed({c: f"raw_{c}" for c in COUNTER_COLUMNS})
     snap = snap.withColumns({c: counter_value(f"raw_{c}") for c in COUNTER_COLUMNS})
-    af = applied_files(files).select("file_name", "channel_id", "channel_handle",
-                                     "extraction_time", "prev_time", "file_seq", "last_seq")
-    return snap.join(af, "file_name", "inner")
+    cols = ["file_name", "channel_id", "channel_handle", "extraction_time", "file_seq", "last_seq"]
+    if "prev_time" in listing.columns:
+        cols.append("prev_time")
+    out = snap.join(listing.select(*cols), "file_name", "inner")
+    return (out.withColumn("published_ts", iso_to_ntz("published_at"))
+            .withColumn("created_ts", F.col("extraction_time")))
+
+
+def applied_snapshots(files: DataFrame, entries: DataFrame) -> DataFrame:
+    """File snapshots of applied files (see :func:`snapshots_for`)."""
+    return snapshots_for(applied_files(files), entries)
 
 
 def presence(snap: DataFrame) -> DataFrame:
@@ -138,6 +148,8 @@ def presence(snap: DataFrame) -> DataFrame:
         F.col("extraction_time").alias("extraction_time"),
         F.col("channel_handle").alias("channel_handle"),
         F.col("published_at").alias("published_at"),
+        F.col("published_ts").alias("published_ts"),
+        F.col("created_ts").alias("created_ts"),
         F.col("duration").alias("duration"),
         F.col("duration_readable").alias("duration_readable"))
     return (s.withColumn("run_start_seq", F.min("file_seq").over(by_run))

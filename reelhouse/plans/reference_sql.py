@@ -693,3 +693,31 @@ SELECT channel_id, video_id, CAST(min(page_no) AS INTEGER) AS first_page FROM li
 WHERE NOT EXISTS (SELECT 1 FROM detailed d WHERE d.channel_id = l.channel_id AND d.video_id = l.video_id)
 GROUP BY 1, 2
 """
+
+# -------------------------------------------------------------------- loads
+
+LOAD_SNAPSHOT_ARCHIVE_SQL = APPLIED_SNAPSHOT_CTES + """
+SELECT af.file_name, af.channel_id, af.extraction_time,
+  (SELECT count(*) FROM s n WHERE n.file_name = af.file_name) AS videos,
+  (SELECT count(*) FROM s n WHERE n.file_name = af.file_name AND NOT EXISTS
+     (SELECT 1 FROM s o JOIN af p ON o.file_name = p.file_name
+      WHERE p.channel_id = af.channel_id AND p.file_seq = af.file_seq - 1 AND o.video_id = n.video_id)) AS inserted,
+  (SELECT count(*) FROM s n WHERE n.file_name = af.file_name AND EXISTS
+     (SELECT 1 FROM s o JOIN af p ON o.file_name = p.file_name
+      WHERE p.channel_id = af.channel_id AND p.file_seq = af.file_seq - 1 AND o.video_id = n.video_id)) AS updated,
+  (SELECT count(*) FROM s o JOIN af p ON o.file_name = p.file_name
+   WHERE p.channel_id = af.channel_id AND p.file_seq = af.file_seq - 1 AND NOT EXISTS
+     (SELECT 1 FROM s n WHERE n.file_name = af.file_name AND n.video_id = o.video_id)) AS deleted
+FROM af
+"""
+
+LOAD_LATEST_SNAPSHOT_SQL = APPLIED_SNAPSHOT_CTES + f""",
+pick AS (SELECT * FROM uf QUALIFY row_number() OVER (PARTITION BY channel_id
+         ORDER BY modified_at DESC, file_name DESC) = 1)
+SELECT snap.video_id, snap.title, {iso_ts('snap.published_at')} AS published_at, snap.duration,
+  snap.duration_readable, CAST(coalesce(snap.view_count, '0') AS BIGINT) AS view_count,
+  CAST(coalesce(snap.like_count, '0') AS BIGINT) AS like_count,
+  CAST(coalesce(snap.comment_count, '0') AS BIGINT) AS comment_count,
+  pick.channel_id, pick.channel_handle, pick.extraction_time AS extraction_date
+FROM snap JOIN pick USING (file_name)
+"""

@@ -45,8 +45,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext.checkpoint`` uses ``spark.checkpoint.dir``."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    """Make sure ``SparkContext.checkpoint`` has a shared folder and return it.
+
+    ``spark.checkpoint.dir`` (set by the cluster) wins.  When it is unset, as in
+    a local session, a folder below ``spark.sql.warehouse.dir`` is used.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_reelhouse_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs, below the shared checkpoint folder."""
+    import datetime as _dt
+    import uuid as _uuid
+    stamp = _dt.datetime.now().strftime("%Y%m%d_%H%M%S")
+    return f"{ensure_checkpoint_dir(spark)}/reelhouse-jobs/{name}-{stamp}-{_uuid.uuid4().hex[:8]}"

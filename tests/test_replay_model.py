@@ -3,6 +3,7 @@
 import datetime as dt
 
 from reelhouse.operators import replay
+from reelhouse.operators.snapshots import applied_files
 from reelhouse.schemas import SNAPSHOT_ENTRIES, SNAPSHOT_FILES
 
 T0 = dt.datetime(2026, 12, 1, 14, 0, 0)
@@ -120,7 +121,7 @@ def test_file_changes_match_fold(spark):
     files, entries = _frames(spark)
     _, _, changes = fold_model()
     p = replay.replay_presence(files, entries)
-    got = sorted(tuple(r) for r in replay.file_changes(files, p).collect())
+    got = sorted(tuple(r) for r in replay.file_changes(applied_files(files), p).collect())
     assert got == sorted(changes)
 
 
