@@ -9,6 +9,7 @@ from __future__ import annotations
 from reelhouse.plans import archive_jobs as archive
 from reelhouse.plans import extract_jobs as extract
 from reelhouse.plans import load_jobs as load
+from reelhouse.plans import pipeline_jobs as pipeline
 from reelhouse.plans import reference_sql as ref
 from reelhouse.plans import replay_jobs as replay
 from reelhouse.plans import warehouse_jobs as warehouse
@@ -77,6 +78,10 @@ JOBS = {
     "api_archive_reconciliation": extract.api_archive_reconciliation,
     "load_snapshot_archive": load.load_snapshot_archive,
     "load_latest_snapshot": load.load_latest_snapshot,
+    "quality_scan": pipeline.quality_scan,
+    "daily_refresh": pipeline.daily_refresh,
+    "warehouse_export": pipeline.warehouse_export,
+    "resume_from_export": pipeline.resume_from_export,
 }
 
 REFERENCE_SQL = {
