@@ -9,6 +9,7 @@ from __future__ import annotations
 from reelhouse.plans import archive_jobs as archive
 from reelhouse.plans import extract_jobs as extract
 from reelhouse.plans import load_jobs as load
+from reelhouse.plans import model_jobs as model
 from reelhouse.plans import pipeline_jobs as pipeline
 from reelhouse.plans import reference_sql as ref
 from reelhouse.plans import replay_jobs as replay
@@ -82,6 +83,8 @@ JOBS = {
     "daily_refresh": pipeline.daily_refresh,
     "warehouse_export": pipeline.warehouse_export,
     "resume_from_export": pipeline.resume_from_export,
+    "view_forecast_next_day": model.view_forecast_next_day,
+    "engagement_clusters": model.engagement_clusters,
 }
 
 REFERENCE_SQL = {
