@@ -68,7 +68,7 @@ JOBS = {
     "quality_checks_history": warehouse.quality_checks_history,
     "quality_checks_staging": warehouse.quality_checks_staging,
     "quality_failed_rows": warehouse.quality_failed_rows,
-    "warehouse_import": warehouse.warehouse_import_violations,
+    "warehouse_import": warehouse.warehouse_import,
     "channel_resolve": extract.channel_resolve,
     "playlist_video_ids": extract.playlist_video_ids,
     "id_batches": extract.id_batches,

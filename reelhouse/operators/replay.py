@@ -77,7 +77,7 @@ def dimension_from_staging(staging: DataFrame, updated_at=None) -> DataFrame:
 
 def history_from_presence(p: DataFrame) -> DataFrame:
     """History rows of each live video's current run, one per applied file."""
-    return (p.where(F.col("run_end_seq") == F.col("last_seq"))
+    return (p.where("in_final_run")
             .select("video_id", *COUNTER_COLUMNS,
                     F.col("extraction_time").alias("recorded_at")))
 

@@ -58,7 +58,8 @@ def applied_files(files: DataFrame) -> DataFrame:
     total_videos, file_seq (1 = earliest), last_seq (the channel's newest),
     prev_time (previous applied file's extraction time, null for the first).
     """
-    u = usable_files(files)
+    # One shuffle by channel serves both windows (files are one row per file).
+    u = usable_files(files).repartition("channel_id")
     per_time = Window.partitionBy("channel_id", "extraction_time").orderBy(F.desc("file_name"))
     per_channel = Window.partitionBy("channel_id").orderBy("extraction_time")
     whole_channel = Window.partitionBy("channel_id")
@@ -107,15 +108,24 @@ def snapshots_for(listing: DataFrame, entries: DataFrame) -> DataFrame:
     listing's, video_id, pos, the entry's text fields (counter texts as
     ``raw_*``), typed counters, ``published_ts`` (zoneless) and ``created_ts``
     (the extraction time, i.e. when a first listing would be inserted).
+
+    Plan: entries are joined to the (small) file listing where they are read,
+    which also drops entries of unused files, then shuffled **once** by
+    ``video_id``.  That partitioning satisfies the last-copy window on
+    (file, video) and every later window on (channel, video), so the replay
+    needs no further exchange of entry rows; a channel with a large share of
+    the rows still spreads over all partitions.
     """
-    snap = file_snapshots(entries)
-    snap = snap.withColumnsRenamed({c: f"raw_{c}" for c in COUNTER_COLUMNS})
-    snap = snap.withColumns({c: counter_value(f"raw_{c}") for c in COUNTER_COLUMNS})
     cols = ["file_name", "channel_id", "channel_handle", "extraction_time", "file_seq", "last_seq"]
     if "prev_time" in listing.columns:
         cols.append("prev_time")
-    out = snap.join(listing.select(*cols), "file_name", "inner")
-    return (out.withColumn("published_ts", iso_to_ntz("published_at"))
+    e = (entries.where(F.col("video_id").isNotNull())
+         .join(listing.select(*cols), "file_name", "inner")
+         .repartition("video_id"))
+    snap = dedup_last(e, ("file_name", "video_id"), "pos")
+    snap = snap.withColumnsRenamed({c: f"raw_{c}" for c in COUNTER_COLUMNS})
+    snap = snap.withColumns({c: counter_value(f"raw_{c}") for c in COUNTER_COLUMNS})
+    return (snap.withColumn("published_ts", iso_to_ntz("published_at"))
             .withColumn("created_ts", F.col("extraction_time")))
 
 
@@ -131,17 +141,18 @@ def presence(snap: DataFrame) -> DataFrame:
     runs of consecutive files listing the video.  Adds:
 
     * ``prev_seq`` / ``next_seq`` - the video's previous / next listing file;
-    * ``run_id`` - constant within a run;
-    * ``run_start_seq`` / ``run_end_seq`` - bounds of the row's run;
-    * ``run_first`` - struct of the run's first row (frozen fields).
+    * ``run_id`` - constant within a run (file_seq minus the row number);
+    * ``run_first`` - struct of the run's first row (the frozen fields), and
+      ``run_start_seq`` its file_seq;
+    * ``in_final_run`` - the row's run reaches the channel's last applied file.
+
+    All of it is one sort of (channel, video, file_seq): the run's first row is
+    the latest run start so far, and a row is in the final run when every later
+    file lists the video (the rows after it count exactly the files left).
     """
     by_video = Window.partitionBy("channel_id", "video_id").orderBy("file_seq")
-    s = (snap
-         .withColumn("prev_seq", F.lag("file_seq").over(by_video))
-         .withColumn("next_seq", F.lead("file_seq").over(by_video))
-         .withColumn("run_id", F.col("file_seq") - F.row_number().over(by_video)))
-    by_run = (Window.partitionBy("channel_id", "video_id", "run_id").orderBy("file_seq")
-              .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    so_far = by_video.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = by_video.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     first = F.struct(
         F.col("file_seq").alias("file_seq"),
         F.col("file_name").alias("file_name"),
@@ -152,14 +163,21 @@ def presence(snap: DataFrame) -> DataFrame:
         F.col("created_ts").alias("created_ts"),
         F.col("duration").alias("duration"),
         F.col("duration_readable").alias("duration_readable"))
-    return (s.withColumn("run_start_seq", F.min("file_seq").over(by_run))
-            .withColumn("run_end_seq", F.max("file_seq").over(by_run))
-            .withColumn("run_first", F.first(first).over(by_run)))
+    s = (snap
+         .withColumn("prev_seq", F.lag("file_seq").over(by_video))
+         .withColumn("next_seq", F.lead("file_seq").over(by_video))
+         .withColumn("run_id", F.col("file_seq") - F.row_number().over(by_video))
+         .withColumn("_rest", F.count(F.lit(1)).over(after)))
+    starts = F.when(F.col("prev_seq").isNull() | (F.col("prev_seq") != F.col("file_seq") - 1), first)
+    return (s.withColumn("run_first", F.last(starts, ignorenulls=True).over(so_far))
+            .withColumn("run_start_seq", F.col("run_first.file_seq"))
+            .withColumn("in_final_run", F.col("_rest") == F.col("last_seq") - F.col("file_seq") + 1)
+            .drop("_rest"))
 
 
 def live_current_runs(snap_with_presence: DataFrame) -> DataFrame:
     """Rows of each live video's current run (the run reaching the channel's last file)."""
-    return snap_with_presence.where(F.col("run_end_seq") == F.col("last_seq"))
+    return snap_with_presence.where("in_final_run")
 
 
 def in_last_file(df: DataFrame) -> Column:

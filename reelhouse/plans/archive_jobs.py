@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from reelhouse.operators import archive_analytics as A
 from reelhouse.operators import replay
+from reelhouse.operators.snapshots import quarantined_files
+from reelhouse.session import job_folder
+from reelhouse.sources.archive import write_envelopes
 from reelhouse.sources.tables import read_table
 
 
@@ -21,9 +26,16 @@ def _presence(spark, root):
     return replay.replay_presence(_files(spark, root), _entries(spark, root))
 
 
-def snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw video rows of usable snapshot files with their envelope fields."""
-    return A.snapshot_rows(_files(spark, root), _entries(spark, root))
+def snapshot_rows(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Raw video rows of usable snapshot files with their envelope fields.
+
+    Unusable files are written, with the reason, to ``quarantine_path``
+    (default: a fresh job folder).
+    """
+    files = _files(spark, root)
+    path = quarantine_path or f"{job_folder(spark, 'snapshot_rows')}/quarantine"
+    quarantined_files(files).write.mode("errorifexists").parquet(path)
+    return A.snapshot_rows(files, _entries(spark, root))
 
 
 def snapshot_dedup_last(spark: SparkSession, root: str) -> DataFrame:
@@ -141,9 +153,14 @@ def counter_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return A.counter_anomalies(_presence(spark, root))
 
 
-def archive_envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Each usable file rebuilt as one nested envelope."""
-    return A.archive_envelopes(_files(spark, root), _entries(spark, root))
+def archive_envelopes(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
+    """Each usable file rebuilt as one nested envelope, also written as one UTF-8
+    JSON document per envelope (``channel_key=<handle>/stamp=<stamp>/``)."""
+    envelopes = A.archive_envelopes(_files(spark, root), _entries(spark, root))
+    path = archive_path or f"{job_folder(spark, 'archive_envelopes')}/archive"
+    write_envelopes(envelopes.withColumn(
+        "videos", F.transform("videos", lambda v: v.dropFields("pos"))), path)
+    return envelopes
 
 
 def approx_distinct_videos(spark: SparkSession, root: str) -> DataFrame:

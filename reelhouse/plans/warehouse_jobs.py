@@ -13,6 +13,8 @@ from reelhouse.operators import views
 from reelhouse.operators import warehouse_analytics as W
 from reelhouse.operators.snapshots import applied_files
 from reelhouse.plans.params import as_date, as_timestamp, midnight_after_latest
+from reelhouse.schemas import HISTORY
+from reelhouse.session import job_folder
 from reelhouse.sources.tables import read_table
 
 
@@ -72,9 +74,16 @@ def history_replay_pairs(spark: SparkSession, root: str) -> DataFrame:
     return W.history_replay_pairs(_stats(spark, root))
 
 
-def history_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """History with one row per video and recording time (highest id kept)."""
-    return W.history_compaction(_stats(spark, root))
+def history_compaction(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """History with one row per video and recording time (highest id kept).
+
+    The result is written as a new version below ``history_root`` (default: a
+    fresh job folder) and read back from that version once it is complete.
+    """
+    from reelhouse.plans.pipeline_jobs import compact_history_version
+    target = history_root or f"{job_folder(spark, 'history_compaction')}/history"
+    path = compact_history_version(spark, target, _stats(spark, root))
+    return spark.read.schema(HISTORY).parquet(path)
 
 
 def orphan_history(spark: SparkSession, root: str) -> DataFrame:
@@ -148,10 +157,14 @@ def quality_checks_staging(spark: SparkSession, root: str, now=None) -> DataFram
     return checks.check_staging(staging, now)
 
 
-def quality_failed_rows(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Every exported dimension or history row failing a row-level rule."""
+def quality_failed_rows(spark: SparkSession, root: str, now=None,
+                        quarantine_root: str | None = None) -> DataFrame:
+    """Every exported dimension or history row failing a row-level rule; the
+    failing rows are also written, whole, to one quarantine folder per rule."""
+    from reelhouse.plans.pipeline_jobs import quarantine_failed_rows
     now = as_timestamp(now) if now is not None else export_now(spark, root)
-    return checks.failed_row_keys(_videos(spark, root), _stats(spark, root), now)
+    target = quarantine_root or f"{job_folder(spark, 'quality_failed_rows')}/quarantine"
+    return quarantine_failed_rows(spark, root, target, now)
 
 
 def warehouse_import_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -159,3 +172,10 @@ def warehouse_import_violations(spark: SparkSession, root: str) -> DataFrame:
     videos, stats = _videos(spark, root), _stats(spark, root)
     return (C.violations(videos, C.DIMENSION_CONSTRAINTS)
             .unionByName(C.violations(stats, C.HISTORY_CONSTRAINTS, {"dimension": videos})))
+
+
+def warehouse_import(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Bulk-import the export: typed dimension and history tables of the clean
+    rows, violating rows in quarantine, and the list of violations (returned)."""
+    from reelhouse.plans.pipeline_jobs import import_export_into
+    return import_export_into(spark, root, out_root or job_folder(spark, "warehouse_import"))
