@@ -139,4 +139,13 @@ REFERENCE_SQL = {
     "undetailed_videos": ref.UNDETAILED_VIDEOS_SQL,
     "load_snapshot_archive": ref.LOAD_SNAPSHOT_ARCHIVE_SQL,
     "load_latest_snapshot": ref.LOAD_LATEST_SNAPSHOT_SQL,
+    "dimension_state": ref.DIMENSION_STATE_SQL,
+    "quality_checks_staging": ref.QUALITY_CHECKS_STAGING_SQL,
+    "stats_as_of": ref.STATS_AS_OF_SQL,
+    "daily_stats_grid": ref.DAILY_STATS_GRID_SQL,
+    "view_trend_slopes": ref.VIEW_TREND_SLOPES_SQL,
+    "counter_anomalies": ref.COUNTER_ANOMALIES_SQL,
+    "archive_envelopes": ref.ARCHIVE_ENVELOPES_SQL,
+    "api_archive_reconciliation": ref.API_ARCHIVE_RECONCILIATION_SQL,
+    "extract_channel_snapshots": ref.EXTRACT_CHANNEL_SNAPSHOTS_SQL,
 }

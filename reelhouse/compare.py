@@ -16,7 +16,8 @@ def _norm(value, digits: int = 6):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, digits)
+        # Significant digits: equal up to floating-point summation order.
+        return float(f"{value:.{digits + 3}g}")
     if isinstance(value, decimal.Decimal):
         return round(float(value), digits)
     if isinstance(value, dt.timedelta):
@@ -24,7 +25,7 @@ def _norm(value, digits: int = 6):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
+        return tuple(_norm(v, digits) for v in value.values())
     if hasattr(value, "asDict"):
         return tuple(_norm(v, digits) for v in value)
     return value

@@ -721,3 +721,169 @@ SELECT snap.video_id, snap.title, {iso_ts('snap.published_at')} AS published_at,
   pick.channel_id, pick.channel_handle, pick.extraction_time AS extraction_date
 FROM snap JOIN pick USING (file_name)
 """
+
+# ------------------------------------------------------- more replay views
+
+DIMENSION_STATE_SQL = LIVE_RUNS_CTES + f""",
+st AS (
+  SELECT live.video_id, live.title, {iso_ts('fr.published_at')} AS published_at, fr.duration,
+    fr.duration_readable, {duration_seconds_sql('fr.duration')} AS secs, live.channel_id,
+    fr.channel_handle, fr.extraction_time AS created_at, live.extraction_time AS updated_at
+  FROM live JOIN first_row fr ON fr.video_id = live.video_id AND fr.channel_id = live.channel_id
+)
+SELECT video_id, title, published_at, duration, duration_readable,
+  to_microseconds(CAST(round(secs * 1000000) AS BIGINT)) AS duration_seconds,
+  CASE WHEN secs < 60 THEN 'short' ELSE 'long' END AS duration_label,
+  channel_id, channel_handle, created_at, updated_at
+FROM st
+"""
+
+QUALITY_CHECKS_STAGING_SQL = LIVE_RUNS_CTES + f""",
+stg AS (
+  SELECT live.video_id, live.title, {iso_ts('fr.published_at')} AS published_at, fr.duration,
+    fr.duration_readable, live.view_count, live.like_count, live.comment_count, live.channel_id,
+    fr.channel_handle, live.extraction_time AS extraction_date, fr.extraction_time AS created_at
+  FROM live JOIN first_row fr ON fr.video_id = live.video_id AND fr.channel_id = live.channel_id
+),
+nw AS (SELECT date_trunc('day', max(extraction_date)) + INTERVAL 1 DAY AS now FROM stg),
+m AS (
+  SELECT 'stg01' AS check_id, 'row_count' AS kind, NULL AS column_name, (SELECT count(*) FROM stg) AS value
+  UNION ALL SELECT 'stg02', 'missing', 'video_id', (SELECT count(*) FROM stg WHERE video_id IS NULL)
+  UNION ALL SELECT 'stg03', 'missing', 'title', (SELECT count(*) FROM stg WHERE title IS NULL)
+  UNION ALL SELECT 'stg04', 'missing', 'published_at', (SELECT count(*) FROM stg WHERE published_at IS NULL)
+  UNION ALL SELECT 'stg05', 'missing', 'duration', (SELECT count(*) FROM stg WHERE duration IS NULL)
+  UNION ALL SELECT 'stg06', 'missing', 'duration_readable', (SELECT count(*) FROM stg WHERE duration_readable IS NULL)
+  UNION ALL SELECT 'stg07', 'missing', 'channel_id', (SELECT count(*) FROM stg WHERE channel_id IS NULL)
+  UNION ALL SELECT 'stg08', 'missing', 'channel_handle', (SELECT count(*) FROM stg WHERE channel_handle IS NULL)
+  UNION ALL SELECT 'stg09', 'missing', 'extraction_date', (SELECT count(*) FROM stg WHERE extraction_date IS NULL)
+  UNION ALL SELECT 'stg10', 'length', 'video_id', (SELECT count(*) FROM stg WHERE length(video_id) <> 11)
+  UNION ALL SELECT 'stg11', 'length', 'title', (SELECT count(*) FROM stg WHERE length(title) < 1 OR length(title) > 500)
+  UNION ALL SELECT 'stg12', 'regex', 'duration', (SELECT count(*) FROM stg WHERE NOT regexp_matches(duration, '^P.*'))
+  UNION ALL SELECT 'stg13', 'regex', 'duration_readable', (SELECT count(*) FROM stg WHERE NOT regexp_full_match(duration_readable, '[0-9]+:[0-9]{{2}}(:[0-9]{{2}})?'))
+  UNION ALL SELECT 'stg14', 'length', 'channel_id', (SELECT count(*) FROM stg WHERE length(channel_id) < 10 OR length(channel_id) > 50)
+  UNION ALL SELECT 'stg15', 'valid_min', 'view_count', (SELECT count(*) FROM stg WHERE view_count < 0)
+  UNION ALL SELECT 'stg16', 'valid_min', 'like_count', (SELECT count(*) FROM stg WHERE like_count < 0)
+  UNION ALL SELECT 'stg17', 'valid_min', 'comment_count', (SELECT count(*) FROM stg WHERE comment_count < 0)
+  UNION ALL SELECT 'stg18', 'duplicates', 'video_id', (SELECT count(*) FROM (SELECT video_id FROM stg WHERE video_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'stg19', 'freshness', 'extraction_date', (SELECT CAST(floor(date_diff('microsecond', max(extraction_date), (SELECT now FROM nw)) / 1000000.0) AS BIGINT) FROM stg)
+  UNION ALL SELECT 'stg20', 'freshness', 'created_at', (SELECT CAST(floor(date_diff('microsecond', max(created_at), (SELECT now FROM nw)) / 1000000.0) AS BIGINT) FROM stg)
+)
+SELECT check_id, 'staging' AS table_name, kind, column_name, CAST(value AS BIGINT) AS value,
+  CASE WHEN kind = 'row_count' THEN (CASE WHEN value > 0 THEN 'pass' ELSE 'fail' END)
+       WHEN kind = 'freshness' THEN (CASE WHEN value < 86400 THEN 'pass' ELSE 'fail' END)
+       ELSE (CASE WHEN value = 0 THEN 'pass' ELSE 'fail' END) END AS outcome
+FROM m
+"""
+
+STATS_AS_OF_SQL = f"""
+SELECT video_id, view_count, like_count, comment_count, recorded_at FROM warehouse_stats
+WHERE video_id IS NOT NULL AND recorded_at <= {_HISTORY_NOW}
+QUALIFY row_number() OVER (PARTITION BY video_id ORDER BY recorded_at DESC, id DESC) = 1
+"""
+
+DAILY_STATS_GRID_SQL = f"""
+WITH e AS (SELECT CAST({_HISTORY_NOW} - INTERVAL 1 DAY AS DATE) AS end_date),
+s AS (SELECT * FROM warehouse_stats WHERE video_id IS NOT NULL
+      AND CAST(recorded_at AS DATE) <= (SELECT end_date FROM e)),
+f AS (SELECT video_id, min(CAST(recorded_at AS DATE)) AS first_day FROM s GROUP BY 1),
+g AS (SELECT video_id, CAST(unnest(generate_series(first_day, (SELECT end_date FROM e), INTERVAL 1 DAY)) AS DATE) AS day FROM f)
+SELECT g.video_id, g.day, x.view_count, x.like_count, x.comment_count, x.recorded_at AS source_time
+FROM g JOIN LATERAL (
+  SELECT * FROM s WHERE s.video_id = g.video_id AND CAST(s.recorded_at AS DATE) <= g.day
+  ORDER BY recorded_at DESC, id DESC LIMIT 1) x ON true
+"""
+
+VIEW_TREND_SLOPES_SQL = f"""
+WITH s AS (
+  SELECT video_id, recorded_at, view_count FROM warehouse_stats
+  WHERE video_id IS NOT NULL AND view_count IS NOT NULL AND recorded_at <= {_HISTORY_NOW}
+  QUALIFY row_number() OVER (PARTITION BY video_id, recorded_at ORDER BY id DESC) = 1
+)
+SELECT video_id, count(*) AS points,
+  regr_slope(CAST(view_count AS DOUBLE), date_diff('microsecond', TIMESTAMP '1970-01-01', recorded_at) / 86400000000.0) AS slope
+FROM s GROUP BY video_id HAVING count(*) >= 2
+"""
+
+COUNTER_ANOMALIES_SQL = _PAIRS + """,
+d AS (SELECT video_id, channel_id, extraction_time, view_count - prev_view_count AS delta
+      FROM pairs WHERE view_count IS NOT NULL AND prev_view_count IS NOT NULL),
+m AS (SELECT channel_id, extraction_time, median(delta) AS m FROM d GROUP BY 1, 2),
+a AS (SELECT d.channel_id, d.extraction_time, median(abs(d.delta - m.m)) AS mad
+      FROM d JOIN m USING (channel_id, extraction_time) GROUP BY 1, 2)
+SELECT d.video_id, d.extraction_time, d.delta, CAST(m.m AS DOUBLE) AS m, CAST(a.mad AS DOUBLE) AS mad
+FROM d JOIN m USING (channel_id, extraction_time) JOIN a USING (channel_id, extraction_time)
+WHERE a.mad > 0 AND abs(d.delta - m.m) > 10 * a.mad
+"""
+
+ARCHIVE_ENVELOPES_SQL = APPLIED_SNAPSHOT_CTES + """,
+d AS (SELECT DISTINCT ON (file_name, pos) * FROM snapshot_entries),
+v AS (SELECT file_name, list({'pos': pos, 'video_id': video_id, 'title': title,
+        'published_at': published_at, 'duration': duration, 'duration_readable': duration_readable,
+        'view_count': view_count, 'like_count': like_count, 'comment_count': comment_count}
+        ORDER BY pos) AS videos FROM d GROUP BY file_name)
+SELECT uf.file_name, uf.channel_handle, uf.channel_id, uf.extraction_date, uf.total_videos,
+  coalesce(v.videos, []) AS videos
+FROM uf LEFT JOIN v USING (file_name)
+"""
+
+API_ARCHIVE_RECONCILIATION_SQL = APPLIED_SNAPSHOT_CTES + """,
+items AS (
+  SELECT channel_id, fetched_at, response_id, pos, it.id AS video_id, it.snippet.title AS title,
+    it.snippet.publishedAt AS published_at, it.contentDetails.duration AS duration,
+    it.statistics.viewCount AS view_count, it.statistics.likeCount AS like_count,
+    it.statistics.commentCount AS comment_count
+  FROM (SELECT channel_id, fetched_at, response_id, unnest(items) AS it,
+          unnest(range(0, len(items))) AS pos FROM detail_batches)
+  WHERE it.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY channel_id, it.id ORDER BY fetched_at DESC, response_id DESC, pos DESC) = 1
+),
+near AS (
+  SELECT i.*, (SELECT u.file_name FROM uf u WHERE u.channel_id = i.channel_id
+     ORDER BY abs(date_diff('microsecond', i.fetched_at, u.extraction_time)), u.extraction_time, u.file_name
+     LIMIT 1) AS file_name
+  FROM items i
+),
+j AS (SELECT near.*, snap.title AS a_title, snap.published_at AS a_published_at,
+        snap.duration AS a_duration, snap.view_count AS a_view_count, snap.like_count AS a_like_count,
+        snap.comment_count AS a_comment_count, snap.video_id IS NOT NULL AS found
+      FROM near LEFT JOIN snap ON snap.file_name = near.file_name AND snap.video_id = near.video_id
+      WHERE near.file_name IS NOT NULL)
+SELECT video_id, file_name, 'missing' AS field, NULL AS api_value, NULL AS archive_value FROM j WHERE NOT found
+UNION ALL SELECT video_id, file_name, 'title', title, a_title FROM j WHERE found AND title IS DISTINCT FROM a_title
+UNION ALL SELECT video_id, file_name, 'published_at', published_at, a_published_at FROM j WHERE found AND published_at IS DISTINCT FROM a_published_at
+UNION ALL SELECT video_id, file_name, 'duration', duration, a_duration FROM j WHERE found AND duration IS DISTINCT FROM a_duration
+UNION ALL SELECT video_id, file_name, 'view_count', view_count, a_view_count FROM j WHERE found AND view_count IS DISTINCT FROM a_view_count
+UNION ALL SELECT video_id, file_name, 'like_count', like_count, a_like_count FROM j WHERE found AND like_count IS DISTINCT FROM a_like_count
+UNION ALL SELECT video_id, file_name, 'comment_count', comment_count, a_comment_count FROM j WHERE found AND comment_count IS DISTINCT FROM a_comment_count
+"""
+
+EXTRACT_CHANNEL_SNAPSHOTS_SQL = "WITH" + _NEWEST_RESPONSE + """,
+pg AS (
+  SELECT p.* FROM playlist_pages p JOIN runs r ON p.channel_id = r.channel_id AND p.fetched_at >= r.run_start
+  QUALIFY row_number() OVER (PARTITION BY p.channel_id, p.page_no ORDER BY p.response_id) = 1
+),""" + _WALK.split("),\n", 1)[1] + f""",
+det AS (
+  SELECT b.channel_id, b.fetched_at, b.response_id, x.pos, x.it
+  FROM (SELECT channel_id, fetched_at, response_id, unnest(items) AS it, unnest(range(0, len(items))) AS pos
+        FROM detail_batches) x
+  JOIN detail_batches b ON b.response_id = x.response_id
+  JOIN runs r ON b.channel_id = r.channel_id AND b.fetched_at >= r.run_start
+  WHERE x.it.id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY b.channel_id, x.it.id ORDER BY b.fetched_at DESC, b.response_id DESC, x.pos DESC) = 1
+),
+vids AS (
+  SELECT d.channel_id, d.it.id AS video_id, d.it.snippet.title AS title,
+    d.it.snippet.publishedAt AS published_at, d.it.contentDetails.duration AS duration,
+    {readable_sql('d.it.contentDetails.duration')} AS duration_readable,
+    d.it.statistics.viewCount AS view_count, d.it.statistics.likeCount AS like_count,
+    d.it.statistics.commentCount AS comment_count
+  FROM det d JOIN walked w ON w.channel_id = d.channel_id AND w.video_id = d.it.id
+)
+SELECT r.channel_id, r.channel_handle, count(v.video_id) AS total_videos,
+  coalesce(list({{'video_id': v.video_id, 'title': v.title, 'published_at': v.published_at,
+    'duration': v.duration, 'duration_readable': v.duration_readable, 'view_count': v.view_count,
+    'like_count': v.like_count, 'comment_count': v.comment_count}} ORDER BY v.video_id)
+    FILTER (WHERE v.video_id IS NOT NULL), []) AS videos
+FROM runs r LEFT JOIN vids v USING (channel_id)
+GROUP BY r.channel_id, r.channel_handle
+"""
