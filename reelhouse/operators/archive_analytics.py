@@ -14,6 +14,8 @@ from reelhouse.functions.durations import (duration_label, duration_total_second
                                            is_valid_duration, readable_duration,
                                            seconds_to_interval)
 from reelhouse.functions.timestamps import hours_between, iso_to_ntz
+from reelhouse.operators.keys import exact_group_median
+from reelhouse.session import ensure_checkpoint_dir
 from reelhouse.operators.snapshots import (applied_files, applied_snapshots, classify_files,
                                            file_snapshots, presence, usable_files)
 
@@ -271,19 +273,22 @@ def capture_lag(p: DataFrame) -> DataFrame:
 def counter_anomalies(p: DataFrame, k: float = 10.0) -> DataFrame:
     """View deltas far from the channel's median delta that day (robust z-score).
 
-    Median and MAD are exact: ``median`` keeps a value-count map per group that
-    merges across partial aggregates.
+    Median and median absolute deviation are exact and distributed: each is
+    read off ranks computed by a range-partitioned sort, so one channel-day
+    holding most of the rows still spreads over many tasks.
     """
+    ensure_checkpoint_dir(p.sparkSession)
     c = (consecutive_pairs(p)
          .where(F.col("view_count").isNotNull() & F.col("prev_view_count").isNotNull())
-         .select("channel_id", "file_seq", "video_id", "extraction_time",
-                 (F.col("view_count") - F.col("prev_view_count")).alias("delta")))
-    m = c.groupBy("channel_id", "file_seq").agg(F.median("delta").alias("m"))
-    with_m = c.join(m, ["channel_id", "file_seq"])
-    mad = (with_m.groupBy("channel_id", "file_seq")
-           .agg(F.median(F.abs(F.col("delta") - F.col("m"))).alias("mad")))
-    return (with_m.join(mad, ["channel_id", "file_seq"])
-            .where((F.col("mad") > 0) & (F.abs(F.col("delta") - F.col("m")) > F.lit(k) * F.col("mad")))
+         .select(F.concat_ws("|", "channel_id", F.col("file_seq").cast("string")).alias("grp"),
+                 "video_id", "extraction_time",
+                 (F.col("view_count") - F.col("prev_view_count")).alias("delta"))
+         .checkpoint(eager=True))
+    m = exact_group_median(c, "grp", "delta", "m")
+    with_m = c.join(m, "grp").withColumn("dev", F.abs(F.col("delta") - F.col("m")))
+    mad = exact_group_median(with_m, "grp", "dev", "mad")
+    return (with_m.join(mad, "grp")
+            .where((F.col("mad") > 0) & (F.col("dev") > F.lit(k) * F.col("mad")))
             .select("video_id", "extraction_time", "delta", F.col("m").cast("double"),
                     F.col("mad").cast("double")))
 
