@@ -127,29 +127,40 @@ def consecutive_pairs(p: DataFrame) -> DataFrame:
             .drop("_prev"))
 
 
+def _leaving() -> Column:
+    """The video is not listed in the channel's next applied file."""
+    return ((F.col("file_seq") < F.col("last_seq"))
+            & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("file_seq") + 1)))
+
+
 def snapshot_diff(files: DataFrame, p: DataFrame) -> DataFrame:
-    """insert / update / delete per video between consecutive applied files."""
+    """insert / update / delete per video between consecutive applied files.
+
+    One pass over the presence rows: each row yields its own insert/update
+    event (except in a channel's first file) and, when the video is missing
+    from the next file, a delete event for that file.
+    """
     by_video = Window.partitionBy("channel_id", "video_id").orderBy("file_seq")
     prev = F.lag(F.struct("title", *COUNTER_COLUMNS)).over(by_video)
     changed = None
     for c in ("title", *COUNTER_COLUMNS):
         diff = ~F.col(c).eqNullSafe(F.col(f"_prev.{c}"))
         changed = diff if changed is None else changed | diff
-    present = (p.withColumn("_prev", prev)
-               .where(F.col("file_seq") > 1)
-               .select("channel_id", "file_name", "video_id",
-                       F.when(F.col("prev_seq") == F.col("file_seq") - 1, F.lit("update"))
-                       .otherwise(F.lit("insert")).alias("action"),
-                       F.when(F.col("prev_seq") == F.col("file_seq") - 1, changed)
-                       .alias("changed")))
+    consecutive = F.col("prev_seq") == F.col("file_seq") - 1
+    own = F.when(F.col("file_seq") > 1, F.struct(
+        F.col("file_seq").alias("seq"),
+        F.when(consecutive, F.lit("update")).otherwise(F.lit("insert")).alias("action"),
+        F.when(consecutive, changed).alias("changed")))
+    gone = F.when(_leaving(), F.struct(
+        (F.col("file_seq") + 1).alias("seq"), F.lit("delete").alias("action"),
+        F.lit(None).cast("boolean").alias("changed")))
+    events = (p.withColumn("_prev", prev)
+              .select("channel_id", "video_id",
+                      F.explode(F.filter(F.array(own, gone), lambda e: e.isNotNull())).alias("e"))
+              .select("channel_id", "video_id", F.col("e.seq").alias("file_seq"), "e.action", "e.changed"))
     af = applied_files(files).select("channel_id", "file_seq", "file_name")
-    gone = (p.where((F.col("file_seq") < F.col("last_seq"))
-                    & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("file_seq") + 1)))
-            .select("channel_id", (F.col("file_seq") + 1).alias("file_seq"), "video_id")
-            .join(af, ["channel_id", "file_seq"])
-            .select("channel_id", "file_name", "video_id", F.lit("delete").alias("action"),
-                    F.lit(None).cast("boolean").alias("changed")))
-    return present.unionByName(gone)
+    return events.join(af, ["channel_id", "file_seq"]).select(
+        "channel_id", "file_name", "video_id", "action", "changed")
 
 
 def video_daily_deltas(p: DataFrame) -> DataFrame:
@@ -214,18 +225,24 @@ def video_presence_spans(p: DataFrame) -> DataFrame:
 
 
 def channel_daily_churn(files: DataFrame, p: DataFrame) -> DataFrame:
-    agg = p.where(F.col("file_seq") > 1).groupBy("channel_id", "file_seq").agg(
-        F.count_if(F.col("prev_seq").isNull() | (F.col("prev_seq") != F.col("file_seq") - 1))
-        .alias("inserted"),
-        F.count_if(F.col("prev_seq").isNotNull() & (F.col("prev_seq") != F.col("file_seq") - 1))
-        .alias("returned"),
-        F.count_if(F.col("prev_seq") == F.col("file_seq") - 1).alias("kept"))
-    leaving = (p.where((F.col("file_seq") < F.col("last_seq"))
-                       & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("file_seq") + 1)))
-               .groupBy("channel_id", (F.col("file_seq") + 1).alias("file_seq"))
-               .agg(F.count(F.lit(1)).alias("deleted")))
+    """Inserted, returned, deleted and kept videos per applied file (one aggregate:
+    deletions are emitted by the predecessor's rows for the following file)."""
+    consecutive = F.col("prev_seq") == F.col("file_seq") - 1
+    own = F.when(F.col("file_seq") > 1, F.struct(
+        F.col("file_seq").alias("seq"),
+        F.when(consecutive, "kept").when(F.col("prev_seq").isNotNull(), "returned")
+        .otherwise("new").alias("kind")))
+    gone = F.when(_leaving(), F.struct((F.col("file_seq") + 1).alias("seq"),
+                                       F.lit("deleted").alias("kind")))
+    events = p.select("channel_id", F.explode(F.filter(F.array(own, gone),
+                                                       lambda e: e.isNotNull())).alias("e"))
+    agg = events.groupBy("channel_id", F.col("e.seq").alias("file_seq")).agg(
+        F.count_if(F.col("e.kind").isin("new", "returned")).alias("inserted"),
+        F.count_if(F.col("e.kind") == "returned").alias("returned"),
+        F.count_if(F.col("e.kind") == "deleted").alias("deleted"),
+        F.count_if(F.col("e.kind") == "kept").alias("kept"))
     af = applied_files(files).where(F.col("file_seq") > 1)
-    out = af.join(agg, ["channel_id", "file_seq"], "left").join(leaving, ["channel_id", "file_seq"], "left")
+    out = af.join(agg, ["channel_id", "file_seq"], "left")
     return out.select("channel_id", "extraction_time",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                         for c in ("inserted", "returned", "deleted", "kept")])
