@@ -85,6 +85,7 @@ JOBS = {
     "resume_from_export": pipeline.resume_from_export,
     "view_forecast_next_day": model.view_forecast_next_day,
     "engagement_clusters": model.engagement_clusters,
+    "channel_weekly_growth": archive.channel_weekly_growth,
 }
 
 REFERENCE_SQL = {
@@ -148,4 +149,5 @@ REFERENCE_SQL = {
     "archive_envelopes": ref.ARCHIVE_ENVELOPES_SQL,
     "api_archive_reconciliation": ref.API_ARCHIVE_RECONCILIATION_SQL,
     "extract_channel_snapshots": ref.EXTRACT_CHANNEL_SNAPSHOTS_SQL,
+    "channel_weekly_growth": ref.CHANNEL_WEEKLY_GROWTH_SQL,
 }

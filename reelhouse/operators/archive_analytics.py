@@ -393,3 +393,22 @@ def approx_view_quantiles(p: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("channel_id", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def channel_weekly_growth(files: DataFrame, p: DataFrame) -> DataFrame:
+    """Per channel and week (Monday of the extraction date): applied snapshots
+    and the summed growth of views, likes and comments of videos listed in
+    consecutive snapshots, attributed to the week of the newer snapshot."""
+    deltas = video_daily_deltas(p).withColumn(
+        "week", F.to_date(F.date_trunc("week", F.col("extraction_time"))))
+    growth = deltas.groupBy("channel_id", "week").agg(
+        F.sum("view_delta").alias("view_growth"),
+        F.sum("like_delta").alias("like_growth"),
+        F.sum("comment_delta").alias("comment_growth"))
+    snaps = (applied_files(files)
+             .withColumn("week", F.to_date(F.date_trunc("week", F.col("extraction_time"))))
+             .groupBy("channel_id", "week").agg(F.count(F.lit(1)).alias("snapshots")))
+    return (snaps.join(growth, ["channel_id", "week"], "left")
+            .select("channel_id", "week", "snapshots",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("view_growth", "like_growth", "comment_growth")]))

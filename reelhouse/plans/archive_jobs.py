@@ -171,3 +171,8 @@ def approx_distinct_videos(spark: SparkSession, root: str) -> DataFrame:
 def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, p90 and p99 of views in each channel's newest snapshot."""
     return A.approx_view_quantiles(_presence(spark, root))
+
+
+def channel_weekly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots and view, like and comment growth per channel and week."""
+    return A.channel_weekly_growth(_files(spark, root), _presence(spark, root))

@@ -887,3 +887,15 @@ SELECT r.channel_id, r.channel_handle, count(v.video_id) AS total_videos,
 FROM runs r LEFT JOIN vids v USING (channel_id)
 GROUP BY r.channel_id, r.channel_handle
 """
+
+CHANNEL_WEEKLY_GROWTH_SQL = _PAIRS + """,
+g AS (SELECT channel_id, CAST(date_trunc('week', extraction_time) AS DATE) AS week,
+        sum(view_count - prev_view_count) AS vg, sum(like_count - prev_like_count) AS lg,
+        sum(comment_count - prev_comment_count) AS cg
+      FROM pairs GROUP BY 1, 2),
+w AS (SELECT channel_id, CAST(date_trunc('week', extraction_time) AS DATE) AS week, count(*) AS snapshots
+      FROM af GROUP BY 1, 2)
+SELECT w.channel_id, w.week, w.snapshots, coalesce(g.vg, 0)::BIGINT AS view_growth,
+  coalesce(g.lg, 0)::BIGINT AS like_growth, coalesce(g.cg, 0)::BIGINT AS comment_growth
+FROM w LEFT JOIN g USING (channel_id, week)
+"""
