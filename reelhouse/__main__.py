@@ -19,6 +19,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet here instead of printing")
     run.add_argument("--master", help="Spark master (default: from spark-submit)")
+    scan = sub.add_parser("scan", help="run the 54 checks on a loaded warehouse; exit 2 on failure")
+    scan.add_argument("--warehouse", required=True, help="warehouse root written by a load")
+    scan.add_argument("--reports", required=True, help="folder for timestamped reports")
+    scan.add_argument("--now", help="check time (ISO); default: midnight after the last load")
+    scan.add_argument("--master")
+    load = sub.add_parser("load", help="apply snapshot tables under --root to a warehouse")
+    load.add_argument("--root", required=True)
+    load.add_argument("--warehouse", required=True)
+    load.add_argument("--mode", choices=["archive", "latest"], default="archive")
+    load.add_argument("--master")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -27,6 +37,19 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     from reelhouse.session import build_session
     spark = build_session(args.master)
+    if args.command == "scan":
+        from reelhouse.plans.pipeline_jobs import scan_warehouse
+        _, summary = scan_warehouse(spark, args.warehouse, args.reports, args.now)
+        print(summary)
+        return summary["exit_code"]
+    if args.command == "load":
+        from reelhouse.plans.load import apply_snapshots
+        from reelhouse.sources.tables import read_table
+        run_no = apply_snapshots(spark, read_table(spark, args.root, "snapshot_files"),
+                                 read_table(spark, args.root, "snapshot_entries"),
+                                 args.warehouse, args.mode)
+        print(f"committed run {run_no}")
+        return 0
     df = JOBS[args.job](spark, args.root)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
