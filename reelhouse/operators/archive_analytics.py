@@ -16,8 +16,8 @@ from reelhouse.functions.durations import (duration_label, duration_total_second
 from reelhouse.functions.timestamps import hours_between, iso_to_ntz
 from reelhouse.operators.keys import exact_group_median
 from reelhouse.session import ensure_checkpoint_dir
-from reelhouse.operators.snapshots import (applied_files, applied_snapshots, classify_files,
-                                           file_snapshots, presence, usable_files)
+from reelhouse.operators.snapshots import (applied_files, classify_files, file_snapshots,
+                                           usable_files)
 
 ENTRY_FIELDS = ("video_id", "title", "published_at", "duration", "duration_readable",
                 "view_count", "like_count", "comment_count")

@@ -3,8 +3,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelhouse.operators import constraints as C
 from reelhouse.operators import replay
@@ -65,7 +66,7 @@ def stats_as_of(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def daily_stats_grid(spark: SparkSession, root: str, end_date=None) -> DataFrame:
     """Counters carried forward onto a daily grid up to ``end_date`` (default: export day)."""
     if end_date is None:
-        end_date = (history_now(spark, root) - __import__("datetime").timedelta(days=1)).date()
+        end_date = (history_now(spark, root) - dt.timedelta(days=1)).date()
     return W.daily_stats_grid(_stats(spark, root), as_date(end_date))
 
 
