@@ -19,6 +19,25 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                 max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan sizes for an input of ``input_bytes``.
+
+    The heaviest jobs shuffle roughly their input once (the archive replay
+    shuffles entry rows by video id), so the initial shuffle partition count
+    targets ``target_partition_bytes`` per partition - a size a task sorts in
+    memory with headroom - and adaptive execution coalesces small partitions
+    and splits skewed ones at run time.
+    """
+    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 512 * 1024 * 1024)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "reelhouse",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings."""
