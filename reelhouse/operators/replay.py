@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.counters import COUNTER_COLUMNS
 from reelhouse.functions.durations import (duration_label, duration_total_seconds,
                                            seconds_to_interval)
-from reelhouse.operators.snapshots import applied_files, applied_snapshots, presence
+from reelhouse.operators.snapshots import applied_snapshots, presence
 
 STAGING_COLUMNS = ("video_id", "title", "published_at", "duration", "duration_readable",
                    "view_count", "like_count", "comment_count", "channel_id",
@@ -129,21 +129,3 @@ def file_changes(listing: DataFrame, p: DataFrame) -> DataFrame:
             .select("file_name", "channel_id", F.col("extraction_time"),
                     F.col("videos").cast("bigint"), F.col("inserted").cast("bigint"),
                     F.col("updated").cast("bigint"), F.col("deleted").cast("bigint")))
-
-
-def deletion_events(files: DataFrame, p: DataFrame) -> DataFrame:
-    """One row per (video, applied file) at which a listed video disappeared.
-
-    Columns: channel_id, video_id, file_seq of the deleting file, deleted_at,
-    last_title, last_views (from the preceding file) and returned.
-    """
-    af = applied_files(files).select("channel_id", "file_seq", "file_name",
-                                     F.col("extraction_time").alias("deleted_at"))
-    gone = p.where((F.col("file_seq") < F.col("last_seq"))
-                   & (F.col("next_seq").isNull() | (F.col("next_seq") != F.col("file_seq") + 1)))
-    gone = gone.select("channel_id", "video_id",
-                       (F.col("file_seq") + 1).alias("file_seq"),
-                       F.col("title").alias("last_title"),
-                       F.col("view_count").alias("last_views"),
-                       F.col("next_seq").isNotNull().alias("returned"))
-    return gone.join(af, ["channel_id", "file_seq"], "inner")
