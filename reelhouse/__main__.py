@@ -1,5 +1,9 @@
-"""Command line: ``python -m reelhouse list`` or
-``python -m reelhouse run JOB --root DIR [--show N] [--out PATH] [--master URL]``."""
+"""Command line.
+
+``python -m reelhouse list``; ``run JOB --root DIR``; ``load --root DIR --warehouse DIR``;
+``scan --warehouse DIR --reports DIR`` (exit status 2 when a check fails);
+``stream {loads,new-videos,latest-stats,daily-views} --landing DIR --out DIR --checkpoint DIR``.
+"""
 
 from __future__ import annotations
 
@@ -29,6 +33,13 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--warehouse", required=True)
     load.add_argument("--mode", choices=["archive", "latest"], default="archive")
     load.add_argument("--master")
+    stream = sub.add_parser("stream", help="process every landed snapshot file, then stop")
+    stream.add_argument("kind", choices=["loads", "new-videos", "latest-stats", "daily-views"])
+    stream.add_argument("--landing", required=True, help="archive folder the extractor writes")
+    stream.add_argument("--out", required=True, help="warehouse or state root")
+    stream.add_argument("--checkpoint", required=True, help="stream checkpoint folder")
+    stream.add_argument("--files-per-batch", type=int, default=16)
+    stream.add_argument("--master")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -42,6 +53,16 @@ def main(argv: list[str] | None = None) -> int:
         _, summary = scan_warehouse(spark, args.warehouse, args.reports, args.now)
         print(summary)
         return summary["exit_code"]
+    if args.command == "stream":
+        from reelhouse.streaming import jobs as streams
+        run_stream = {"loads": streams.stream_snapshot_loads,
+                      "new-videos": streams.stream_new_videos,
+                      "latest-stats": streams.stream_latest_video_stats,
+                      "daily-views": streams.stream_daily_channel_views}[args.kind]
+        result = run_stream(spark, args.landing, args.out, args.checkpoint,
+                            max_files_per_trigger=args.files_per_batch)
+        result.show(20, truncate=False)
+        return 0
     if args.command == "load":
         from reelhouse.plans.load import apply_snapshots
         from reelhouse.sources.tables import read_table
