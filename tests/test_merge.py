@@ -1,4 +1,4 @@
-"""Table maintenance on the small cases the original tests describe."""
+"""Table maintenance on small hand-built cases: upserts, deletes, cascades, appends."""
 
 from pyspark.sql import functions as F
 

@@ -7,6 +7,7 @@ import pytest
 from reelhouse.operators import video_checks as vc
 from reelhouse.schemas import DIMENSION, HISTORY, STAGING
 
+# Made-up rows: one clean row per table, then one defect at a time.
 NOW = dt.datetime(2026, 12, 11, 0, 0, 0)
 T = dt.datetime(2026, 12, 10, 14, 0, 0)
 IVL = dt.timedelta
