@@ -15,7 +15,7 @@ from reelhouse.operators import warehouse_analytics as W
 from reelhouse.operators.snapshots import applied_files
 from reelhouse.plans.params import as_date, as_timestamp, midnight_after_latest
 from reelhouse.schemas import HISTORY
-from reelhouse.session import job_folder
+from reelhouse.session import ensure_checkpoint_dir, job_folder
 from reelhouse.sources.tables import read_table
 
 
@@ -152,8 +152,11 @@ def quality_checks_history(spark: SparkSession, root: str, now=None) -> DataFram
 
 def quality_checks_staging(spark: SparkSession, root: str, now=None) -> DataFrame:
     """The 20 staging checks on the staging table left by replaying the archive."""
+    # Several passes read this staging table (fused checks, duplicates, the default
+    # "now"); materialise the replay once instead of recomputing it per pass.
+    ensure_checkpoint_dir(spark)
     staging = replay.staging_state(read_table(spark, root, "snapshot_files"),
-                                   read_table(spark, root, "snapshot_entries"))
+                                   read_table(spark, root, "snapshot_entries")).checkpoint(eager=True)
     now = as_timestamp(now) if now is not None else midnight_after_latest(staging, "extraction_date")
     return checks.check_staging(staging, now)
 
