@@ -54,8 +54,10 @@ def _counter(text):
     return 0 if text is None else int(text)
 
 
-def fold_model():
-    usable = [f for f in FILES if f[3] and f[2] and f[4] and f[4][0].isdigit()]
+def fold_model(files=None, entries=None):
+    files = FILES if files is None else files
+    entries = ENTRIES if entries is None else entries
+    usable = [f for f in files if f[3] and f[2] and f[4] and f[4][0].isdigit()]
     by_channel = {}
     for f in usable:
         by_channel.setdefault(f[3], []).append(f)
@@ -72,7 +74,7 @@ def fold_model():
                 continue
             last_time = time
             snap = {}
-            for row in sorted((r for r in ENTRIES if r[0] == f[0] and r[2]), key=lambda r: r[1]):
+            for row in sorted((r for r in entries if r[0] == f[0] and r[2]), key=lambda r: r[1]):
                 snap[row[2]] = row
             mine = {v for v, s in staging.items() if s["channel_id"] == channel}
             deleted = mine - set(snap)
