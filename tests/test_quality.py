@@ -168,3 +168,10 @@ def test_suite_has_54_checks(spark):
                              spark.createDataFrame([history_row()], HISTORY), NOW)
     rows = suite.collect()
     assert len(rows) == 54 and len({r["check_id"] for r in rows}) == 54
+
+
+def test_freshness_boundary(spark):
+    # Exactly one day old fails; one second less passes.
+    r = run(spark, "staging", [staging_row(extraction_date=NOW - IVL(days=1), created_at=NOW - IVL(seconds=86399))])
+    assert r["stg19"]["value"] == 86400 and r["stg19"]["outcome"] == "fail"
+    assert r["stg20"]["value"] == 86399 and r["stg20"]["outcome"] == "pass"
