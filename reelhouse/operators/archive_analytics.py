@@ -6,6 +6,7 @@ applied snapshots) and return a DataFrame; none collects data to the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,6 @@ from reelhouse.functions.timestamps import hours_between, iso_to_ntz
 from reelhouse.operators.keys import exact_group_median
 from reelhouse.operators.snapshots import (applied_files, classify_files, file_snapshots,
                                            usable_files)
-from reelhouse.session import ensure_checkpoint_dir
 
 ENTRY_FIELDS = ("video_id", "title", "published_at", "duration", "duration_readable",
                 "view_count", "like_count", "comment_count")
@@ -294,13 +294,15 @@ def counter_anomalies(p: DataFrame, k: float = 10.0) -> DataFrame:
     read off ranks computed by a range-partitioned sort, so one channel-day
     holding most of the rows still spreads over many tasks.
     """
-    ensure_checkpoint_dir(p.sparkSession)
+    # The deltas feed two median passes and the final filter; they come from
+    # the replay's deterministic partitions, so keeping them (memory, then local
+    # disk) is enough - a lost block recomputes to the same rows.
     c = (consecutive_pairs(p)
          .where(F.col("view_count").isNotNull() & F.col("prev_view_count").isNotNull())
          .select(F.concat_ws("|", "channel_id", F.col("file_seq").cast("string")).alias("grp"),
                  "video_id", "extraction_time",
                  (F.col("view_count") - F.col("prev_view_count")).alias("delta"))
-         .checkpoint(eager=True))
+         .persist(StorageLevel.MEMORY_AND_DISK))
     m = exact_group_median(c, "grp", "delta", "m")
     with_m = c.join(m, "grp").withColumn("dev", F.abs(F.col("delta") - F.col("m")))
     mad = exact_group_median(with_m, "grp", "dev", "mad")
