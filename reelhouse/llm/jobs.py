@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.bpe import map_encoded
+from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import shard_by_bytes
@@ -46,3 +52,23 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The words that a mix of all sources at weights 5, 2, 1 takes from every document."""
     return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them.
+
+    ``tokenizer`` is the path of a byte-level BPE tokenizer file, by default the one in the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    with open(path, encoding="utf-8") as file:
+        return map_encoded(
+            _table(spark, root, "documents"), file.read(),
+            lambda automaton, _, ids: (len(ids), sha(",".join(map(str, ids))), sha(automaton.decode(ids))),
+            [("n_tokens", "long", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())])
