@@ -14,6 +14,8 @@ from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import shard_by_bytes
+from reelhouse.llm.topk import top_scores
+from reelhouse.llm.vector_links import link_vectors
 from reelhouse.llm.warc import read_archives, write_archives
 from reelhouse.session import job_folder
 
@@ -72,3 +74,13 @@ def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None)
             _table(spark, root, "documents"), file.read(),
             lambda automaton, _, ids: (len(ids), sha(",".join(map(str, ids))), sha(automaton.decode(ids))),
             [("n_tokens", "long", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())])
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 best-scoring other vectors for every fiftieth vector id."""
+    return top_scores(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors with the same label whose cosines of 0.93 and more link them."""
+    return link_vectors(_table(spark, root, "embeddings"), least=0.93)
