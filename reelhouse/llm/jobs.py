@@ -15,6 +15,7 @@ from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import shard_by_bytes
 from reelhouse.llm.topk import top_scores
+from reelhouse.llm.toxicity import learn_lexicon, score_documents
 from reelhouse.llm.vector_links import link_vectors
 from reelhouse.llm.warc import read_archives, write_archives
 from reelhouse.session import job_folder
@@ -84,3 +85,16 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with the same label whose cosines of 0.93 and more link them."""
     return link_vectors(_table(spark, root, "embeddings"), least=0.93)
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept from learning: a quarter of all ids."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from labels that are not held out."""
+    docs = _table(spark, root, "documents")
+    lexicon = learn_lexicon(docs, _table(spark, root, "labels").where(~_held_out()))
+    return score_documents(docs, lexicon).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
