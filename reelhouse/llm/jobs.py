@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.bpe import map_encoded
 from reelhouse.llm.html_text import extract_text
+from reelhouse.llm.jaccard import near_duplicates
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import shard_by_bytes
@@ -98,3 +99,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     lexicon = learn_lexicon(docs, _table(spark, root, "labels").where(~_held_out()))
     return score_documents(docs, lexicon).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that similarities of 0.75 and more between their five-word shingles link."""
+    return near_duplicates(_table(spark, root, "documents"))
