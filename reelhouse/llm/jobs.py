@@ -22,13 +22,13 @@ from reelhouse.llm.warc import read_archives, write_archives
 from reelhouse.session import job_folder
 
 
-def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 16 contiguous shards of nearly equal bytes."""
-    return shard_by_bytes(_table(spark, root, "documents"), shards=16).select(
+    return shard_by_bytes(read_table(spark, root, "documents"), shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
@@ -36,7 +36,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to WARC archives, and what reading them back gives for each."""
     folder = job_folder(spark, "archives")
-    write_archives(_table(spark, root, "pages"), folder)
+    write_archives(read_table(spark, root, "pages"), folder)
     return read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -46,7 +46,7 @@ def _span_list(spans: Column) -> Column:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Counts and positions of the credentials in every document."""
-    found = find_secrets(_table(spark, root, "documents"))
+    found = find_secrets(read_table(spark, root, "documents"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     spans = _span_list(F.col("secrets"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
@@ -55,52 +55,53 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The words that a mix of all sources at weights 5, 2, 1 takes from every document."""
-    return mix_sources(_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sources(read_table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
-    return extract_text(_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return extract_text(read_table(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
-def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
-    """Number and digest of every document's token ids, and the digest of the text decoded from them.
+def tokenizer_definition(path: str | None = None) -> str:
+    """The content of a byte-level BPE tokenizer file, by default of the one in the folder that the
+    environment variable ``TOKENIZER_DIR`` names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return file.read()
+
 
-    ``tokenizer`` is the path of a byte-level BPE tokenizer file, by default the one in the folder
-    that the environment variable ``TOKENIZER_DIR`` names.
-    """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def token_digests(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    with open(path, encoding="utf-8") as file:
-        return map_encoded(
-            _table(spark, root, "documents"), file.read(),
-            lambda automaton, _, ids: (len(ids), sha(",".join(map(str, ids))), sha(automaton.decode(ids))),
-            [("n_tokens", "long", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())])
+    return map_encoded(
+        read_table(spark, root, "documents"), tokenizer_definition(tokenizer),
+        lambda automaton, _, ids: (len(ids), sha(",".join(map(str, ids))), sha(automaton.decode(ids))),
+        [("n_tokens", "long", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())])
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best-scoring other vectors for every fiftieth vector id."""
-    return top_scores(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return top_scores(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
 def vector_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors with the same label whose cosines of 0.93 and more link them."""
-    return link_vectors(_table(spark, root, "embeddings"), least=0.93)
+    return link_vectors(read_table(spark, root, "embeddings"), least=0.93)
 
 
-def _held_out(doc_id: str = "doc_id") -> Column:
+def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from learning: a quarter of all ids."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from labels that are not held out."""
-    docs = _table(spark, root, "documents")
-    lexicon = learn_lexicon(docs, _table(spark, root, "labels").where(~_held_out()))
+    docs = read_table(spark, root, "documents")
+    lexicon = learn_lexicon(docs, read_table(spark, root, "labels").where(~held_out()))
     return score_documents(docs, lexicon).select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that similarities of 0.75 and more between their five-word shingles link."""
-    return near_duplicates(_table(spark, root, "documents"))
+    return near_duplicates(read_table(spark, root, "documents"))

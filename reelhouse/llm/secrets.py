@@ -101,3 +101,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         spans.append(F.when(candidate & F.rlike(text, F.lit(rule.pattern)), _spans(text, rule, rank)).otherwise(none))
     return (joined.withColumn("secrets", F.array_sort(F.concat(*spans)))
             .drop("_candidate_id", "_kinds"))
+
+
+def redact(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``docs`` with ``mark`` in place of every secret; overlapping secrets become one mark."""
+    def step(done: Column, span: Column) -> Column:
+        begin, end = span["start"], span["end"]
+        before = F.substring("text", done["at"] + 1, begin - done["at"])
+        return F.struct(F.greatest(done["at"], end).alias("at"),
+                        F.when(begin >= done["at"], F.concat(done["text"], before, F.lit(mark))).otherwise(done["text"]).alias("text"))
+
+    done = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
+    rest = F.substring("text", done["at"] + 1, F.char_length("text"))
+    found = find_secrets(docs, rules)
+    return found.withColumn("text", F.when(F.size("secrets") > 0, F.concat(done["text"], rest)).otherwise(F.col("text"))).select(docs.columns)

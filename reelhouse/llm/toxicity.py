@@ -211,3 +211,15 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``least``."""
+    position = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = TermAutomaton(lexicon)
+        for batch in batches:
+            yield batch.filter(pa.array([automaton.score(text.as_py() or "") < least for text in batch.column(position)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
