@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.llm.joins import stored
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -16,20 +16,18 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     groups are kept; this leaves a fraction of the nodes, so the rounds grow with the logarithm
     of their number.  Loops, repeated links and links with a null are allowed; no links, no rows.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    rest = (links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct().checkpoint())
+    rest = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     loops = links.where("a = b").select(F.col("a").alias("node"))
     rounds: list[DataFrame] = []
     while not rest.isEmpty():
         first = lambda node: F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("order"), F.col(node).alias("group"))
         both = rest.select(F.col("a").alias("node"), F.least(first("a"), first("b")).alias("to")).union(
             rest.select(F.col("b").alias("node"), F.least(first("a"), first("b")).alias("to")))
-        joined = both.groupBy("node").agg(F.min("to")["group"].alias("group")).checkpoint()
+        joined = stored(both.groupBy("node").agg(F.min("to")["group"].alias("group")))
         rounds.append(joined)
         ends = [joined.select(F.col("node").alias(x), F.col("group").alias(f"new_{x}")) for x in "ab"]
-        rest = (rest.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
-                .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct().checkpoint())
+        rest = stored(rest.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
+                      .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
     if not rounds:
         return loops.distinct().select("node", F.col("node").alias("component"))
     found = rounds.pop()
@@ -37,7 +35,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         later = found.select(F.col("node").alias("group"), F.col("group").alias("later"))
         found = (rounds.pop().join(later, "group", "left")
                  .select("node", F.coalesce("later", "group").alias("group")))
-    found = found.checkpoint()
+    found = stored(found)
     smallest = found.groupBy("group").agg(F.min("node").alias("component"))
     linked = found.join(smallest, "group").select("node", "component")
     alone = loops.distinct().join(found, "node", "left_anti")

@@ -7,7 +7,8 @@ the frequent class it is extended by one token, similar sets then share two of t
 frequent tokens are indexed instead.  A set with too many such pairs is indexed by its single
 frequent tokens and compared with all sets that have one of these.
 
-Sets that share an index entry are candidates and are compared in full.  First every set is
+Sets that share an index entry are candidates.  Small parity maps of the sets show for most of them
+that too many tokens differ; the rest are compared in full.  First every set is
 compared with one leader per entry, which joins large groups of copies by a number of comparisons
 in proportion to the index; only sets that are still in different groups are then compared
 with each other.  No link between groups is left out.
@@ -23,12 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
-from reelhouse.llm.joins import small_or_shuffled
-from reelhouse.llm.shingles import mix, set_hash, shingle_sets
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.llm.joins import small_or_shuffled, stored
+from reelhouse.llm.shingles import least_difference, mix, parity_map, set_hash, shingle_sets
 
 #: Sets that make a token frequent; tokens are told apart by so many leading bits.
-FREQUENT, CLASS_BITS = 64, 24
+FREQUENT, CLASS_BITS = 16, 24
 #: Frequent tokens in a prefix up to which their pairs are indexed.
 PAIRED = 12
 SINGLE, LIGHT, HEAVY = 0, 1, 2
@@ -36,23 +36,25 @@ MEMBERS = 500  # compared in one task's group
 
 
 def _describe(width: int):
-    """``doc_id, n_shingles, node`` of each document (``node`` names its set), and ``token, uses`` of
-    tokens that several distinct sets of a batch share."""
+    """``doc_id, n_shingles, node, map`` of each document (``node`` names its set), and ``token, uses``
+    of tokens that several distinct sets of a batch share."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "node", "token", "uses"]
+        names = ["doc_id", "n_shingles", "node", "map", "token", "uses"]
         for batch in batches:
-            sizes, nodes, distinct = [], [], {}
+            sizes, nodes, maps, distinct = [], [], [], {}
             for tokens in shingle_sets(batch.column(1), width):
                 sizes.append(len(tokens))
                 nodes.append(set_hash(tokens) if len(tokens) else None)
+                maps.append(parity_map(tokens))
                 distinct[nodes[-1]] = tokens
             none = pa.nulls(len(batch), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), none, none], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                                              pa.array(maps, pa.binary()), none, none], names)
             tokens, uses = np.unique(np.concatenate(list(distinct.values())), return_counts=True) if distinct else (np.zeros(0, np.uint64),) * 2
-            shared = uses >= max(2, len(distinct) // 500)
+            shared = uses > 1
             if shared.any():
                 none = pa.nulls(int(shared.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, none, pa.array(tokens[shared].view(np.int64)), pa.array(uses[shared].astype(np.int64))], names)
+                yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(tokens[shared].view(np.int64)), pa.array(uses[shared].astype(np.int64))], names)
 
     return describe
 
@@ -124,6 +126,18 @@ def _comparable(percent: int, a: str, b: str) -> Column:
     return (F.col(a).cast("long") * 100 >= F.col(b).cast("long") * percent) & (F.col(b).cast("long") * 100 >= F.col(a).cast("long") * percent)
 
 
+def _near_enough(percent: int):
+    """Leave out pairs whose parity maps differ too much for the similarity."""
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, size, maps_a, maps_b = batch.columns
+            keep = [least_difference(x.as_py(), y.as_py()) * (100 + percent) <= (100 - percent) * n
+                    for x, y, n in zip(maps_a, maps_b, size.to_pylist())]
+            yield pa.RecordBatch.from_arrays([a, b], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return near
+
+
 def _compare(percent: int):
     def compare(rows: pa.Table) -> pa.Table:
         """The pairs of a leader ``a`` and a member ``b`` whose sets are similar."""
@@ -144,12 +158,14 @@ def _compare(percent: int):
 
 
 def _similar_pairs(pairs: DataFrame, docs: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
-    """Of ``pairs`` (``a, b``: nodes) those with similar sets.  holders: ``node, doc_id`` of a document with the set."""
-    pairs = pairs.checkpoint()
+    """Of ``pairs`` (``a, b``: nodes) those with similar sets.  holders: ``node, doc_id, size, map``, with a document that has the set."""
+    side = lambda x: holders.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("map").alias(f"map_{x}"))
+    pairs = stored(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.col("size_a") + F.col("size_b"), "map_a", "map_b")
+             .mapInArrow(_near_enough(percent), "a long, b long"))
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = small_or_shuffled(holders.join(nodes, "node").select(F.col("doc_id").alias("holder")).distinct())
-    sets = (docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text").mapInArrow(_sets(width), "node long, tokens binary")
-            .groupBy("node").agg(F.first("tokens").alias("tokens")).checkpoint())
+    sets = stored(docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("holder"))).select("text").mapInArrow(_sets(width), "node long, tokens binary")
+            .groupBy("node").agg(F.first("tokens").alias("tokens")))
     # A leader with many members is compared with them in several groups; leaders with few share one.
     members = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS).cast("int").alias("parts"))
     groups = max(1, pairs.count() // MEMBERS)
@@ -157,7 +173,7 @@ def _similar_pairs(pairs: DataFrame, docs: DataFrame, holders: DataFrame, width:
              .select("a", "b", F.pmod(F.xxhash64("a", "part"), F.lit(groups)).alias("group")))
     rows = dealt.join(sets, dealt.b == sets.node).select("group", "a", "b", "tokens").union(
         dealt.select("group", "a").distinct().join(sets, F.col("a") == sets.node).select("group", "a", F.lit(None).cast("long").alias("b"), "tokens"))
-    return rows.groupBy("group").applyInArrow(_compare(percent), "a long, b long").checkpoint()
+    return stored(rows.groupBy("group").applyInArrow(_compare(percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -170,28 +186,28 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     of its group or, alone, none.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    fields = "doc_id long, n_shingles long, node long, token long, uses long"
-    described = docs.mapInArrow(_describe(width), fields).checkpoint()
+    fields = "doc_id long, n_shingles long, node long, map binary, token long, uses long"
+    described = stored(docs.mapInArrow(_describe(width), fields))
     rows = described.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
-    holders = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    holders = described.where("node is not null").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("map").alias("map"))
     classes = spark.sparkContext.broadcast(_frequent_classes(described.where("token is not null")))
 
     entry = Window.partitionBy("signature")
-    index = (docs.select("text").mapInArrow(_index(width, percent, classes), "signature long, node long, size int, kind int")
+    index = stored(docs.select("text").mapInArrow(_index(width, percent, classes), "signature long, node long, size int, kind int")
              .withColumn("shared", F.min("node").over(entry) < F.max("node").over(entry))
              .withColumn("leader", F.max(F.struct("kind", "node", "size")).over(entry))
              .where(F.col("shared") & ((F.col("kind") == SINGLE) | (F.col("leader.kind") == HEAVY)))
-             .select("signature", "node", "size", "kind", "leader").checkpoint())
+             .select("signature", "node", "size", "kind", "leader"))
     led = (index.where((F.col("node") != F.col("leader.node")) & _comparable(percent, "size", "leader.size"))
            .select(F.col("leader.node").alias("a"), F.col("node").alias("b")).distinct())
     links = _similar_pairs(led, docs, holders, width, percent)
 
     groups = smallest_reachable(links).withColumnRenamed("component", "found")
-    grouped = (index.drop("leader").join(small_or_shuffled(groups), "node", "left").withColumn("found", F.coalesce("found", "node"))
+    grouped = stored(index.drop("leader").join(small_or_shuffled(groups), "node", "left").withColumn("found", F.coalesce("found", "node"))
                .withColumn("apart", F.min("found").over(entry) < F.max("found").over(entry)).where("apart")
-               .select("signature", "node", "size", "kind", "found").distinct().checkpoint())
+               .select("signature", "node", "size", "kind", "found").distinct())
     side = lambda s: grouped.select("signature", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "kind", "found")))
     apart = (side("a").join(side("b"), "signature")
              .where((F.col("node_a") < F.col("node_b")) & (F.col("found_a") != F.col("found_b"))

@@ -83,3 +83,21 @@ def shingle_sets(texts: pa.StringArray, width: int = 5) -> Iterator[np.ndarray]:
 def set_hash(tokens: np.ndarray) -> int:
     """A signed 64-bit name for a set of hashes."""
     return int(mix(np.array([np.add.reduce(mix(tokens + np.uint64(1))) + np.uint64(len(tokens))], np.uint64)).astype(np.int64)[0])
+
+
+def parity_map(tokens: np.ndarray) -> bytes:
+    """A small summary of a set: for each of at least ``2 * len(tokens)`` cells, whether an odd number of tokens falls into it."""
+    cells = max(64, 1 << (2 * len(tokens) - 1).bit_length()) if len(tokens) else 64
+    odd = np.bincount((tokens & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """At least so many tokens are in only one of two sets, by their parity maps: each changes one cell."""
+    x, y = (np.frombuffer(m, np.uint64) for m in (a, b))
+    while len(x) != len(y):  # two halves of a map, put together, are the map of half the cells
+        if len(x) > len(y):
+            x = x[:len(x) // 2] ^ x[len(x) // 2:]
+        else:
+            y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
