@@ -9,13 +9,17 @@ frequent tokens and compared with all sets that have one of these.
 
 Sets that share an index entry are candidates.  Small parity maps of the sets show for most of them
 that too many tokens differ; the rest are compared in full.  First every set is
-compared with one leader per entry, which joins large groups of copies by a number of comparisons
-in proportion to the index; only sets that are still in different groups are then compared
-with each other.  No link between groups is left out.
+compared with one leader per entry, the one with most frequent tokens (an original has more of them
+than its changed copies), which joins large groups of copies by a number of comparisons
+in proportion to the index.  Then all candidates that are still in different groups are compared:
+pairs that share a rare entry one by one, and those that share frequent tokens by their parity
+maps in blocks, each set outside the largest group against all sets of similar size.  No link
+between groups is left out.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +36,8 @@ FREQUENT, CLASS_BITS = 16, 24
 #: Frequent tokens in a prefix up to which their pairs are indexed.
 PAIRED = 12
 SINGLE, LIGHT, HEAVY = 0, 1, 2
-MEMBERS = 500  # compared in one task's group
+MEMBERS = 500  # sets that are compared with a leader in one group
+BLOCK = 20_000  # sets whose parity maps meet in one group
 
 
 def _describe(width: int):
@@ -70,10 +75,13 @@ def _frequent_classes(shared: DataFrame) -> bytes:
     return bytes(found)
 
 
-def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Index entries of a set: those of kind ``SINGLE``, then its single frequent tokens and their kind."""
+def is_frequent(tokens: np.ndarray, classes: np.ndarray) -> np.ndarray:
     slot = tokens >> np.uint64(64 - CLASS_BITS)
-    frequent = (classes[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+    return (classes[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+
+
+def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Index entries of a set: those of kind ``SINGLE``, then its single frequent tokens and their kind."""
     prefix = len(tokens) + percent * len(tokens) // -100 + 1
     rare = tokens[~frequent][:prefix]
     if len(rare) == prefix:
@@ -87,26 +95,29 @@ def signatures(tokens: np.ndarray, classes: np.ndarray, percent: int) -> tuple[n
 
 
 def _index(width: int, percent: int, shared_classes):
-    """``signature, node, size, kind``; ``size`` is the number of shingles."""
+    """``signature, node, size, kind, common``: the number of shingles, and how many of a thousand are frequent."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, done = np.frombuffer(shared_classes.value, np.uint8), set()
         for batch in batches:
-            entries, nodes, sizes, kinds, lengths = [], [], [], [], []
+            entries, nodes, sizes, kinds, commons, lengths = [], [], [], [], [], []
             for tokens in shingle_sets(batch.column(0), width):
                 if not len(tokens) or (node := set_hash(tokens)) in done:
                     continue
                 done.add(node)
-                single, common, kind = signatures(tokens, classes, percent)
+                frequent = is_frequent(tokens, classes)
+                single, common, kind = signatures(tokens, frequent, percent)
                 for part, k in ((single, SINGLE), (common, kind)):
                     entries.append(part)
                     lengths.append(len(part))
                     nodes.append(node)
                     sizes.append(len(tokens))
                     kinds.append(k)
+                    commons.append(1000 * int(frequent.sum()) // len(tokens))
             if entries:
                 spread = lambda x, kind: pa.array(np.repeat(np.array(x, kind), lengths))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), spread(nodes, np.int64), spread(sizes, np.int32),
-                                                  spread(kinds, np.int32)], ["signature", "node", "size", "kind"])
+                                                  spread(kinds, np.int32), spread(commons, np.int32)],
+                                                 ["signature", "node", "size", "kind", "common"])
 
     return index
 
@@ -138,6 +149,49 @@ def _near_enough(percent: int):
     return near
 
 
+def _meet(percent: int):
+    def meet(rows: pa.Table) -> pa.Table:
+        """Pairs of an asking and another set in different groups whose parity maps are near enough."""
+        asks = np.asarray(rows["asks"])
+        node, found, size = (rows[c].to_numpy() for c in ("node", "found", "size"))
+        maps = [np.frombuffer(m.as_py(), np.uint64) for m in rows["map"]]
+        lengths, pairs = np.array([len(m) for m in maps]), [np.zeros((0, 2), np.int64)]
+        for length in np.unique(lengths):
+            # Sets of comparable size have maps of the same length or of lengths next to each other.
+            near = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+            folded = np.stack([maps[i] if lengths[i] == length else maps[i][:length] ^ maps[i][length:] for i in near])
+            others = np.flatnonzero(~asks[near])
+            for i in np.flatnonzero(asks[near]):
+                here = others if lengths[near[i]] == length else others[lengths[near[others]] == length]
+                differ = np.bitwise_count(folded[here] ^ folded[i]).sum(axis=1, dtype=np.int64)
+                x, y = near[i], near[here]
+                keep = (differ * (100 + percent) <= (100 - percent) * (size[y] + size[x])) & (found[y] != found[x])
+                pairs.append(np.stack([np.minimum(node[y[keep]], node[x]), np.maximum(node[y[keep]], node[x])], axis=1))
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        return pa.table([pairs[:, 0], pairs[:, 1]], ["a", "b"])
+
+    return meet
+
+
+def _apart_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of ``sets`` (``node, found, size, map``) in different groups that may be similar.
+
+    Sets are dealt by size class; each one outside the class's largest group asks all sets of its
+    own and the neighbouring classes.  Both sides come in blocks of bounded size.
+    """
+    sets = sets.withColumn("class", F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("int"))
+    largest = (sets.groupBy("class", "found").count().groupBy("class").agg(F.max_by("found", F.struct("count", "found")).alias("largest")))
+    sets = sets.join(F.broadcast(largest), "class").withColumn("asks", F.col("found") != F.col("largest"))  # a row per size class
+    total, asking = sets.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    deal = lambda n: F.pmod(F.xxhash64("node"), F.lit(-(-n // BLOCK) or 1)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit((-(-n // BLOCK) or 1) - 1)))
+    fields = ["node", "found", "size", "map"]
+    others = sets.select("class", deal(total).alias("block"), every(asking).alias("asking"), F.lit(False).alias("asks"), *fields)
+    asked = (sets.where("asks").withColumn("class", F.explode(F.array(*[F.col("class") + i for i in (-1, 0, 1)])))
+             .select("class", every(total).alias("block"), deal(asking).alias("asking"), F.lit(True).alias("asks"), *fields))
+    return others.union(asked).groupBy("class", "block", "asking").applyInArrow(_meet(percent), "a long, b long")
+
+
 def _compare(percent: int):
     def compare(rows: pa.Table) -> pa.Table:
         """The pairs of a leader ``a`` and a member ``b`` whose sets are similar."""
@@ -195,9 +249,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     classes = spark.sparkContext.broadcast(_frequent_classes(described.where("token is not null")))
 
     entry = Window.partitionBy("signature")
-    index = stored(docs.select("text").mapInArrow(_index(width, percent, classes), "signature long, node long, size int, kind int")
+    index = stored(docs.select("text").mapInArrow(_index(width, percent, classes), "signature long, node long, size int, kind int, common int")
              .withColumn("shared", F.min("node").over(entry) < F.max("node").over(entry))
-             .withColumn("leader", F.max(F.struct("kind", "node", "size")).over(entry))
+             .withColumn("leader", F.max(F.struct("kind", "common", "node", "size")).over(entry))
              .where(F.col("shared") & ((F.col("kind") == SINGLE) | (F.col("leader.kind") == HEAVY)))
              .select("signature", "node", "size", "kind", "leader"))
     led = (index.where((F.col("node") != F.col("leader.node")) & _comparable(percent, "size", "leader.size"))
@@ -208,11 +262,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     grouped = stored(index.drop("leader").join(small_or_shuffled(groups), "node", "left").withColumn("found", F.coalesce("found", "node"))
                .withColumn("apart", F.min("found").over(entry) < F.max("found").over(entry)).where("apart")
                .select("signature", "node", "size", "kind", "found").distinct())
-    side = lambda s: grouped.select("signature", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "kind", "found")))
+    rare = grouped.where(F.col("kind") == SINGLE)
+    side = lambda s: rare.select("signature", *(F.col(c).alias(f"{c}_{s}") for c in ("node", "size", "found")))
     apart = (side("a").join(side("b"), "signature")
-             .where((F.col("node_a") < F.col("node_b")) & (F.col("found_a") != F.col("found_b"))
-                    & (F.col("kind_a") + F.col("kind_b") != 2 * LIGHT) & _comparable(percent, "size_a", "size_b"))
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+             .where((F.col("node_a") < F.col("node_b")) & (F.col("found_a") != F.col("found_b")) & _comparable(percent, "size_a", "size_b"))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    common = grouped.where(F.col("kind") != SINGLE).select("node", "found").distinct().join(holders.select("node", "size", "map"), "node")
+    apart = apart.union(_apart_in_blocks(stored(common), percent)).distinct()
     links = links.union(_similar_pairs(apart, docs, holders, width, percent))
 
     component = small_or_shuffled(smallest_reachable(links))
