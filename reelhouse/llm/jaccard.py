@@ -55,11 +55,13 @@ def _describe(width: int):
             none = pa.nulls(len(batch), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                               pa.array(maps, pa.binary()), none, none], names)
-            tokens, uses = np.unique(np.concatenate(list(distinct.values())), return_counts=True) if distinct else (np.zeros(0, np.uint64),) * 2
-            shared = uses > 1
-            if shared.any():
-                none = pa.nulls(int(shared.sum()), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(tokens[shared].view(np.int64)), pa.array(uses[shared].astype(np.int64))], names)
+            tokens = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
+            distinct.clear()
+            tokens.sort()
+            shared, uses = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+            none = pa.nulls(len(shared), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(shared.view(np.int64)),
+                                              pa.array(uses.astype(np.int64) + 1)], names)
 
     return describe
 

@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000  # of text hashed at once; takes some 50 times as much memory
 _BASE = 0x9E3779B97F4A7C15 | 1
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A random number for each byte, the same for a letter A-Z and its lower-case form.
