@@ -36,32 +36,47 @@ FREQUENT, CLASS_BITS = 16, 24
 #: Frequent tokens in a prefix up to which their pairs are indexed.
 PAIRED = 12
 SINGLE, LIGHT, HEAVY = 0, 1, 2
+TOKENS = 5_000_000  # counted at once
+SLICE = 500  # documents whose index entries are held at once
 MEMBERS = 500  # sets that are compared with a leader in one group
 BLOCK = 20_000  # sets whose parity maps meet in one group
 
 
 def _describe(width: int):
     """``doc_id, n_shingles, node, map`` of each document (``node`` names its set), and ``token, uses``
-    of tokens that several distinct sets of a batch share."""
+    of tokens that several distinct sets of a few thousand share."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "node", "map", "token", "uses"]
+        distinct, few, many = set(), [], []
+
+        def shared() -> pa.RecordBatch:
+            tokens = np.concatenate([np.zeros(0, np.uint64), *many, *few])
+            for kept in (distinct, few, many):
+                kept.clear()
+            tokens.sort()
+            found, uses = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+            none = pa.nulls(len(found), pa.int64())
+            return pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(found.view(np.int64)),
+                                               pa.array(uses.astype(np.int64) + 1)], names)
+
         for batch in batches:
-            sizes, nodes, maps, distinct = [], [], [], {}
+            sizes, nodes, maps = [], [], []
             for tokens in shingle_sets(batch.column(1), width):
                 sizes.append(len(tokens))
                 nodes.append(set_hash(tokens) if len(tokens) else None)
                 maps.append(parity_map(tokens))
-                distinct[nodes[-1]] = tokens
+                if nodes[-1] not in distinct:
+                    distinct.add(nodes[-1])
+                    few.append(tokens)
+                if len(few) == SLICE:  # one large array is given back to the system, many small ones aren't
+                    many.append(np.concatenate(few))
+                    few.clear()
             none = pa.nulls(len(batch), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
                                               pa.array(maps, pa.binary()), none, none], names)
-            tokens = np.concatenate([np.zeros(0, np.uint64), *distinct.values()])
-            distinct.clear()
-            tokens.sort()
-            shared, uses = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
-            none = pa.nulls(len(shared), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(none), pa.binary()), pa.array(shared.view(np.int64)),
-                                              pa.array(uses.astype(np.int64) + 1)], names)
+            if sum(map(len, many)) > TOKENS:
+                yield shared()
+        yield shared()
 
     return describe
 
@@ -100,7 +115,7 @@ def _index(width: int, percent: int, shared_classes):
     """``signature, node, size, kind, common``: the number of shingles, and how many of a thousand are frequent."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, done = np.frombuffer(shared_classes.value, np.uint8), set()
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, len(b), SLICE)):
             entries, nodes, sizes, kinds, commons, lengths = [], [], [], [], [], []
             for tokens in shingle_sets(batch.column(0), width):
                 if not len(tokens) or (node := set_hash(tokens)) in done:

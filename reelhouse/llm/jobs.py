@@ -23,6 +23,8 @@ from reelhouse.session import job_folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table below ``root``.  Texts are long, so the session hands Python fewer rows at a time than usual."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -27,7 +27,7 @@ MISSPELLED = 0.8  # weight of each edit
 EXPLAINED = 0.7  # weight of a toxic document for a further term, by each term found in it
 BASE = 0.02  # score without a hit
 STEMS = (4, 5, 6, 7)  # lengths of the word beginnings that are tried
-WORD_ENTRIES = 300_000
+WORD_ENTRIES = 150_000  # words whose weight a worker remembers
 
 
 def edits_allowed(term: str) -> int:
