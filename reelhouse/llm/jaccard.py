@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
 from reelhouse.llm.joins import small_or_shuffled, stored
+from reelhouse.llm.memory import give_back
 from reelhouse.llm.shingles import least_difference, mix, parity_map, set_hash, shingle_sets
 
 #: Sets that make a token frequent; tokens are told apart by so many leading bits.
@@ -77,6 +78,7 @@ def _describe(width: int):
             if sum(map(len, many)) > TOKENS:
                 yield shared()
         yield shared()
+        give_back()
 
     return describe
 
@@ -135,6 +137,7 @@ def _index(width: int, percent: int, shared_classes):
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), spread(nodes, np.int64), spread(sizes, np.int32),
                                                   spread(kinds, np.int32), spread(commons, np.int32)],
                                                  ["signature", "node", "size", "kind", "common"])
+        give_back()
 
     return index
 
@@ -145,6 +148,7 @@ def _sets(width: int):
         for batch in batches:
             found = {set_hash(t): t.tobytes() for t in shingle_sets(batch.column(0), width) if len(t)}
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "tokens"])
+        give_back()
 
     return sets
 

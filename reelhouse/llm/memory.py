@@ -1,0 +1,14 @@
+"""Memory of Python workers."""
+
+from __future__ import annotations
+
+import ctypes
+
+import pyarrow as pa
+
+
+def give_back() -> None:
+    """Return freed memory to the system: workers stay for later tasks, and beside the JVM it counts."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.memory import give_back
+
 WORD = re.compile(r"\w+")
 QUOTE_BEFORE, QUOTE_AFTER = re.compile(r"""(?:["“”„«»]|(?<!\w)['‘])[^"“”„«»]*$"""), re.compile(r"""^[^"“”„«»]*(?:["“”„«»]|['’](?!\w))""")
 WINDOW = 60  # characters on either side of a hit
@@ -209,6 +211,8 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in batches:
             scores = [automaton.score(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+        automaton.clear()
+        give_back()
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
@@ -221,5 +225,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.3) -> DataFra
         automaton = TermAutomaton(lexicon)
         for batch in batches:
             yield batch.filter(pa.array([automaton.score(text.as_py() or "") < least for text in batch.column(position)], pa.bool_()))
+        automaton.clear()
+        give_back()
 
     return docs.mapInArrow(keep, docs.schema)
