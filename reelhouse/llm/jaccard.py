@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
 from reelhouse.llm.joins import small_or_shuffled, stored
-from reelhouse.llm.memory import give_back
+from reelhouse.llm.workers import give_back
 from reelhouse.llm.shingles import least_difference, mix, parity_map, set_hash, shingle_sets
 
 #: Sets that make a token frequent; tokens are told apart by so many leading bits.

@@ -19,11 +19,13 @@ from reelhouse.llm.topk import top_scores
 from reelhouse.llm.toxicity import learn_lexicon, score_documents
 from reelhouse.llm.vector_links import link_vectors
 from reelhouse.llm.warc import read_archives, write_archives
+from reelhouse.llm.workers import ship_library
 from reelhouse.session import job_folder
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table below ``root``.  Texts are long, so the session hands Python fewer rows at a time than usual."""
+    ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{root}/{name}.parquet")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.memory import give_back
+from reelhouse.llm.workers import give_back
 
 WORD = re.compile(r"\w+")
 QUOTE_BEFORE, QUOTE_AFTER = re.compile(r"""(?:["“”„«»]|(?<!\w)['‘])[^"“”„«»]*$"""), re.compile(r"""^[^"“”„«»]*(?:["“”„«»]|['’](?!\w))""")
