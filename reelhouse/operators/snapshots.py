@@ -152,7 +152,7 @@ def presence(snap: DataFrame) -> DataFrame:
     """
     by_video = Window.partitionBy("channel_id", "video_id").orderBy("file_seq")
     so_far = by_video.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = by_video.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    whole = Window.partitionBy("channel_id", "video_id")
     first = F.struct(
         F.col("file_seq").alias("file_seq"),
         F.col("file_name").alias("file_name"),
@@ -167,7 +167,7 @@ def presence(snap: DataFrame) -> DataFrame:
          .withColumn("prev_seq", F.lag("file_seq").over(by_video))
          .withColumn("next_seq", F.lead("file_seq").over(by_video))
          .withColumn("run_id", F.col("file_seq") - F.row_number().over(by_video))
-         .withColumn("_rest", F.count(F.lit(1)).over(after)))
+         .withColumn("_rest", F.count(F.lit(1)).over(whole) - F.row_number().over(by_video) + 1))
     starts = F.when(F.col("prev_seq").isNull() | (F.col("prev_seq") != F.col("file_seq") - 1), first)
     return (s.withColumn("run_first", F.last(starts, ignorenulls=True).over(so_far))
             .withColumn("run_start_seq", F.col("run_first.file_seq"))

@@ -19,8 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
-                 max_partitions: int = 100_000) -> dict[str, str]:
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan sizes for an input of ``input_bytes``.
 
     The heaviest jobs shuffle roughly their input once (the archive replay
@@ -29,7 +28,7 @@ def cluster_conf(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 10
     memory with headroom - and adaptive execution coalesces small partitions
     and splits skewed ones at run time.
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
@@ -66,14 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``SparkContext.checkpoint`` has a shared folder and return it.
 
-    ``spark.checkpoint.dir`` (set by the cluster) wins.  When it is unset, as in
-    a local session, a folder below ``spark.sql.warehouse.dir`` is used.
+    ``spark.checkpoint.dir`` (set by the cluster) wins.  When it is unset, a local
+    session uses a folder below ``spark.sql.warehouse.dir``; on a cluster that may be
+    one machine's disk, so there it is an error.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_reelhouse_checkpoints"
     spark.sparkContext.setCheckpointDir(root)

@@ -7,7 +7,7 @@ def test_cluster_conf_scales_with_input():
     small = cluster_conf(10 * 1024 ** 2)
     large = cluster_conf(100 * 1024 ** 4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 100_000
+    assert int(large["spark.sql.shuffle.partitions"]) == 409_600
     assert int(cluster_conf(1024 ** 4)["spark.sql.shuffle.partitions"]) == 4096
 
 
