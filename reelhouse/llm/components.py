@@ -2,41 +2,78 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.joins import stored
 
+BLOCK = 2_000_000  # links that one task joins at once
+
+
+def smallest_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links, and the smallest node that each reaches through them."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while len(x):
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(root, further := root[root]):
+            root = further
+        x, y = root[x], root[y]
+        x, y = x[x != y], y[x != y]
+    return nodes, nodes[root]
+
+
+def _stars(block: int):
+    """Links of the same groups, from each node straight to the smallest of its block."""
+    def joined(links: list[list[np.ndarray]]) -> pa.RecordBatch:
+        nodes, roots = smallest_roots(*(np.concatenate([x[i] for x in links]) for i in (0, 1)))
+        apart = nodes != roots
+        return pa.RecordBatch.from_arrays([pa.array(nodes[apart]), pa.array(roots[apart])], ["node", "root"])
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for batch in batches:
+            waiting.append([c.to_numpy() for c in batch.columns])
+            count += len(batch)
+            if count >= block:
+                yield joined(waiting)
+                waiting, count = [], 0
+        if waiting:
+            yield joined(waiting)
+
+    return stars
+
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, block: int = BLOCK) -> DataFrame:
     """``node, component`` for every node of ``links`` (``a, b``: longs, in either order).
 
-    ``component`` is the smallest node that can be reached.  In each round every node joins the
-    neighbour (or itself) that is first in an order drawn anew, and the links between the joined
-    groups are kept; this leaves a fraction of the nodes, so the rounds grow with the logarithm
-    of their number.  Loops, repeated links and links with a null are allowed; no links, no rows.
+    ``component`` is the smallest node that can be reached.  In each round, tasks join the links of
+    one block each, after which a node has at most one root per block.  A node's other roots are
+    then linked to its smallest one, and nodes whose root has a root of its own move on to that.
+    The rounds end when nothing moves; a table of one block needs one.  Loops, repeated links and
+    links with a null are allowed; no links, no rows.
     """
-    rest = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    loops = links.where("a = b").select(F.col("a").alias("node"))
-    rounds: list[DataFrame] = []
-    while not rest.isEmpty():
-        first = lambda node: F.struct(F.xxhash64(node, F.lit(len(rounds))).alias("order"), F.col(node).alias("group"))
-        both = rest.select(F.col("a").alias("node"), F.least(first("a"), first("b")).alias("to")).union(
-            rest.select(F.col("b").alias("node"), F.least(first("a"), first("b")).alias("to")))
-        joined = stored(both.groupBy("node").agg(F.min("to")["group"].alias("group")))
-        rounds.append(joined)
-        ends = [joined.select(F.col("node").alias(x), F.col("group").alias(f"new_{x}")) for x in "ab"]
-        rest = stored(rest.join(ends[0], "a").join(ends[1], "b").where("new_a <> new_b")
-                      .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
-    if not rounds:
-        return loops.distinct().select("node", F.col("node").alias("component"))
-    found = rounds.pop()
-    while rounds:
-        later = found.select(F.col("node").alias("group"), F.col("group").alias("later"))
-        found = (rounds.pop().join(later, "group", "left")
-                 .select("node", F.coalesce("later", "group").alias("group")))
-    found = stored(found)
-    smallest = found.groupBy("group").agg(F.min("node").alias("component"))
-    linked = found.join(smallest, "group").select("node", "component")
-    alone = loops.distinct().join(found, "node", "left_anti")
-    return linked.union(alone.select("node", F.col("node").alias("component")))
+    given = stored(links.where("a is not null and b is not null").select("a", "b"))
+    rest = given.where("a <> b")
+    while True:
+        blocks = -(-rest.count() // block) or 1
+        stars = rest.repartition(blocks).mapInArrow(_stars(block), "node long, root long")
+        least = F.min("root").over(Window.partitionBy("node"))
+        near = (stars.withColumn("least", least)
+                .select(F.explode(F.array(F.struct("node", F.col("least").alias("root"), F.lit(False).alias("moved")),
+                                          F.struct(F.col("root").alias("node"), F.col("least").alias("root"), F.lit(True).alias("moved")))).alias("link"))
+                .select("link.*").where("node <> root").groupBy("node", "root").agg(F.max("moved").alias("moved")))
+        near = stored(near)
+        above = near.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+        found = stored(near.join(above, "root", "left").select(
+            F.col("node").alias("a"), F.coalesce("above", "root").alias("b"), (F.col("moved") | F.col("above").isNotNull()).alias("moved")))
+        rest = found.select("a", "b")
+        if found.where("moved").isEmpty():
+            break
+    nodes = given.select(F.col("a").alias("node")).union(given.select("b")).distinct()
+    return nodes.join(rest.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))

@@ -27,6 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table below ``root``.  Texts are long, so the session hands Python fewer rows at a time than usual."""
     ship_library(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
-from reelhouse.llm.joins import small_or_shuffled
+from reelhouse.llm.joins import small_or_shuffled, stored
 from reelhouse.llm.vectors import is_finite, matrix
-from reelhouse.session import ensure_checkpoint_dir
 
 LINKS = pa.schema([("vec_id", pa.int64()), ("links", pa.int64()), ("leader", pa.int64())])
 
@@ -100,9 +99,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, block: int = 2048) ->
     A label's vectors are dealt into blocks of bounded size and every two blocks meet in one task,
     which returns a row per linked vector, never the pairs.
     """
-    ensure_checkpoint_dir(vectors.sparkSession)
-    rows = (vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.struct("label", "embedding").alias("row"))
-            .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*").checkpoint())
+    rows = stored(vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), F.struct("label", "embedding").alias("row"))
+                  .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*"))
     usable = rows.where(is_finite(F.col("embedding")) & F.col("label").isNotNull() & F.exists("embedding", lambda x: x != 0))
     usable = usable.select("vec_id", F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding"))
     kind = ["label", "length"]
@@ -115,8 +113,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.93, block: int = 2048) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(*kind, F.least(own, other).alias("first"), F.greatest(own, other).alias("second"),
                      F.when(own == other, 3).when(own < other, 1).otherwise(2).alias("side"), "vec_id", "embedding", "code", "factor"))
-    links = (tiles.groupBy(*kind, "first", "second").applyInArrow(_link_tile(least), "vec_id long, links long, leader long")
-             .checkpoint())
+    links = stored(tiles.groupBy(*kind, "first", "second").applyInArrow(_link_tile(least), "vec_id long, links long, leader long"))
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = smallest_reachable(links.select(F.col("vec_id").alias("a"), F.col("leader").alias("b"))).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")

@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from reelhouse.llm.components import smallest_reachable
+from reelhouse.llm.components import smallest_reachable, smallest_roots
 from reelhouse.llm.topk import top_scores
 from reelhouse.llm.vector_links import link_vectors
 
@@ -72,5 +72,18 @@ def test_links_equal_comparing_everything(spark, rows):
 
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(300, 400)] + [(5, 5), (3, 2), (2, 3), (None, 4)]
-    got = {r.node: r.component for r in smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(300, 400)]} | {5: 5, 2: 2, 3: 2}
+    for block in (2_000_000, 20):
+        got = {r.node: r.component for r in smallest_reachable(spark.createDataFrame(links, "a long, b long"), block).collect()}
+        assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(300, 400)]} | {5: 5, 2: 2, 3: 2}
+
+
+def test_components_of_random_links_in_small_blocks(spark):
+    ends = np.random.default_rng(5).integers(0, 400, (330, 2)).tolist()
+    nodes, roots = smallest_roots(*np.array(ends).T)
+    want = {x: x for x in nodes.tolist()}
+    for _ in want:
+        for a, b in ends:
+            want[a] = want[b] = min(want[a], want[b])
+    assert dict(zip(nodes.tolist(), roots.tolist())) == want
+    got = smallest_reachable(spark.createDataFrame(ends, "a long, b long"), block=40).collect()
+    assert {r.node: r.component for r in got} == want
