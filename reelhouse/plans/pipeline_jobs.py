@@ -205,7 +205,8 @@ def resume_from_export(spark: SparkSession, root: str) -> DataFrame:
     store = WarehouseStore(spark, f"{folder}/warehouse")
     run = store.new_run_number()
     store.write_tables(run, {
-        "staging": staging, "dimension": dimension, "history": history,
+        "staging": staging, "dimension": dimension,
+        "history": history.join(dimension.select("video_id", "channel_id"), "video_id", "left"),
         "deletions": spark.createDataFrame([], "video_id STRING, channel_id STRING, deleted_at TIMESTAMP_NTZ"),
         "channel_state": loaded,
     })
