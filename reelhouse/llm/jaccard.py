@@ -13,7 +13,7 @@ compared with one leader per entry, the one with most frequent tokens (an origin
 than its changed copies), which joins large groups of copies by a number of comparisons
 in proportion to the index.  Then all candidates that are still in different groups are compared:
 pairs that share a rare entry one by one, and those that share frequent tokens by their parity
-maps in blocks, each set outside the largest group against all sets of similar size.  No link
+maps in blocks, where of two sets of similar size at least one is outside the largest group and asks.  No link
 between groups is left out.
 """
 
@@ -197,19 +197,23 @@ def _meet(percent: int):
 def _apart_in_blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of ``sets`` (``node, found, size, map``) in different groups that may be similar.
 
-    Sets are dealt by size class; each one outside the class's largest group asks all sets of its
-    own and the neighbouring classes.  Both sides come in blocks of bounded size.
+    Sets are dealt by size class and ask all sets of their own and the neighbouring classes.  Only
+    the largest group of both classes together doesn't ask from one to the other: of two sets in
+    different groups at least one asks.  Both sides come in blocks of bounded size.
     """
     sets = sets.withColumn("class", F.floor(F.log(F.col("size").cast("double")) / math.log(100 / percent)).cast("int"))
-    largest = (sets.groupBy("class", "found").count().groupBy("class").agg(F.max_by("found", F.struct("count", "found")).alias("largest")))
-    sets = sets.join(F.broadcast(largest), "class").withColumn("asks", F.col("found") != F.col("largest"))  # a row per size class
-    total, asking = sets.agg(F.count(F.lit(1)), F.count_if("asks")).first()
+    # Classes c and c + 1 meet under the number 2 c + 1, class c meets itself under 2 c.
+    meetings = F.explode(F.array(*[F.struct((2 * F.col("class") + i).alias("meeting"), (F.col("class") + i).alias("to")) for i in (-1, 0, 1)]))
+    largest = (sets.groupBy("class", "found").count().select("found", "count", meetings.alias("m")).groupBy("m.meeting", "found").agg(F.sum("count").alias("count"))
+               .groupBy("meeting").agg(F.max_by("found", F.struct("count", "found")).alias("largest")))
+    fields = ["node", "found", "size", "map"]
+    asking_to = (sets.select(*fields, meetings.alias("m")).select(*fields, "m.*")
+                 .join(F.broadcast(largest), "meeting").where(F.col("found") != F.col("largest")))  # three rows per size class
+    total, asking = sets.count(), asking_to.select("node").distinct().count()
     deal = lambda n: F.pmod(F.xxhash64("node"), F.lit(-(-n // BLOCK) or 1)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit((-(-n // BLOCK) or 1) - 1)))
-    fields = ["node", "found", "size", "map"]
     others = sets.select("class", deal(total).alias("block"), every(asking).alias("asking"), F.lit(False).alias("asks"), *fields)
-    asked = (sets.where("asks").withColumn("class", F.explode(F.array(*[F.col("class") + i for i in (-1, 0, 1)])))
-             .select("class", every(total).alias("block"), deal(asking).alias("asking"), F.lit(True).alias("asks"), *fields))
+    asked = asking_to.select(F.col("to").alias("class"), every(total).alias("block"), deal(asking).alias("asking"), F.lit(True).alias("asks"), *fields)
     return others.union(asked).groupBy("class", "block", "asking").applyInArrow(_meet(percent), "a long, b long")
 
 

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from reelhouse.llm import jaccard
-from reelhouse.llm.shingles import set_hash, shingle_sets
+from reelhouse.llm.shingles import parity_map, set_hash, shingle_sets
 
 WORDS = re.compile("[^\x20\x09-\x0d]+")
 
@@ -82,6 +82,22 @@ def test_groups_equal_comparing_everything(spark, monkeypatch, frequent):
     assert {tuple(r) for r in got} == components(docs)
 
 
+def test_largest_groups_of_neighbouring_size_classes_meet(spark):
+    rng = random.Random(3)
+    words, rows = [f"w{i}" for i in range(154)], []
+    for group, length in enumerate([94, 122, 154], 1):  # versions of 90, 118 and 150 shingles, each in a class of its own
+        for changes in (0, 1, 1, 1, 1):
+            copy = words[:length]
+            for _ in range(changes):
+                copy[rng.randrange(length)] = "new"
+            tokens = next(shingle_sets(pa.array([" ".join(copy)]), 5))
+            rows.append((set_hash(tokens), group, len(tokens), parity_map(tokens)))
+    rows = list({r[0]: r for r in rows}.values())
+    pairs = jaccard._apart_in_blocks(spark.createDataFrame(rows, "node long, found long, size int, map binary"), 75).collect()
+    group = {r[0]: r[1] for r in rows}
+    assert {tuple(sorted((group[p.a], group[p.b]))) for p in pairs} == {(1, 2), (2, 3)}
+
+
 def test_no_documents(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.near_duplicates(df).count() == 0
