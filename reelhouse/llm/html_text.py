@@ -37,6 +37,8 @@ SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer disqus "
     "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted related share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Classes that begin with these are never around an article, however long their text is.
+FOREIGN = re.compile(r"(?:^|\s)(?:comments?|disqus|consent|cookies?|gdpr|disclaimer|notice|newsletter)(?![a-z])")
 
 
 class Page:
@@ -45,11 +47,18 @@ class Page:
     def __init__(self, source: str) -> None:
         self.paths: list[str] = ["html"]  # of the containers, in page order
         self.parents: list[int] = [0]
-        self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
+        self.blocks: list[tuple[int, str, int, str, int]] = []  # container, text, characters inside links, tag, furniture
+        self.sides: list[tuple[int, bool]] = [(0, False)]  # furniture: the one around it, whether it may be around an article; 0 is none
+        self.within: list[int] = [0]  # furniture around each container
         self._read(source)
+        around = self._around_article()
+        side = [False]
+        for i, (outer, _) in enumerate(self.sides[1:], 1):
+            side.append(side[outer] or i not in around)
+        self.blocks = [b for b in self.blocks if not side[b[4]]]
 
     def _read(self, source: str) -> None:
-        open_: list[tuple[str, int, bool]] = [("html", 0, False)]  # tag, container, whether it is furniture
+        open_: list[tuple[str, int, int]] = [("html", 0, 0)]  # tag, container, furniture
         parts: list[str] = []
         linked, in_link, at = 0, 0, 0
 
@@ -58,13 +67,13 @@ class Page:
             if parts:
                 text = " ".join(entities.unescape("".join(parts)).split())
                 if text:
-                    self.blocks.append((open_[-1][1], text, min(linked, len(text))))
+                    self.blocks.append((open_[-1][1], text, min(linked, len(text)), open_[-1][0], open_[-1][2]))
                 parts.clear()
             linked = 0
 
         def text(upto: int) -> None:
             nonlocal linked
-            if upto > at and not open_[-1][2]:
+            if upto > at:
                 parts.append(source[at:upto])
                 linked += (upto - at) * bool(in_link)
 
@@ -86,24 +95,62 @@ class Page:
                     open_.pop()
                 _, inside, side = open_[-1]
                 names = " ".join(v for x in NAMED.findall(m[4]) for v in x[1:] if v).lower() if m[4] else ""
-                side = side or tag in SIDE_TAGS or tag not in ("html", "body", "article", "main") and not SIDE_WORDS.isdisjoint(
-                    re.split(r"[^a-z]+", names)) or tag == "header" and not any(x[0] in ("article", "main") for x in open_)
+                never = tag in SIDE_TAGS and tag != "form" or tag == "header" and not any(x[0] in ("article", "main") for x in open_)
+                if never or tag == "form" or tag not in ("html", "body", "article", "main") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
+                    self.sides.append((side, not never and not FOREIGN.search(names)))
+                    side = len(self.sides) - 1
                 if tag in CONTAINERS:
                     label = ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))])
                     self.paths.append(f"{self.paths[inside]}/{label}")
                     self.parents.append(inside)
+                    self.within.append(side)
                     inside = len(self.paths) - 1
                 open_.append((tag, inside, side))
         text(len(source))
         close_block()
 
+    def _tag(self, container: int) -> str:
+        return self.paths[container].rpartition("/")[2].partition(".")[0]
+
+    def _around_article(self) -> set[int]:
+        """Elements that are named like furniture, or are forms, but wrap the page's article.
+
+        They hold the longest article or main element or, on pages without one, the headline and
+        most of the running text.
+        """
+        may = [True]
+        for outer, wraps in self.sides[1:]:
+            may.append(may[outer] and wraps)
+        if not any(may[1:]):
+            return set()
+        article = [0]  # the closest one around each container
+        for i, parent in enumerate(self.parents[1:], 1):
+            article.append(i if self._tag(i) in ("article", "main") else article[parent])
+        lengths, held, headline = [0] * len(self.paths), [0] * len(self.sides), [0] * len(self.sides)
+        for inside, text, linked, tag, side in self.blocks:
+            if may[side]:
+                lengths[article[inside]] += len(text) - linked
+                held[side] += len(text) - linked
+                headline[side] += tag == "h1"
+        lengths[0] = 0
+        if any(lengths):
+            side, around = self.within[lengths.index(max(lengths))], set()
+            while side:
+                around.add(side)
+                side = self.sides[side][0]
+            return around
+        for i in range(len(self.sides) - 1, 0, -1):
+            held[self.sides[i][0]] += held[i]
+            headline[self.sides[i][0]] += headline[i]
+        return {i for i in range(1, len(self.sides)) if may[i] and 2 * held[i] > held[0] and (headline[i] or not headline[0])}
+
     def best(self) -> tuple[str, float]:
         """The path and score of the container with the most running text.
 
         Text counts in full for its own container and by half for the one around it.
         """
         scores = [0.0] * len(self.paths)
-        for inside, text, linked in self.blocks:
+        for inside, text, linked, *_ in self.blocks:
             worth = (len(text) - linked) * (1 - linked / len(text))
             scores[inside] += worth
             scores[self.parents[inside]] += worth / 2 * (inside > 0)
@@ -117,7 +164,7 @@ class Page:
         inside = [p == path for p in self.paths]
         for i, parent in enumerate(self.parents):
             inside[i] = inside[i] or inside[parent]
-        return " ".join(text for i, text, _ in self.blocks if inside[i])
+        return " ".join(text for i, text, *_ in self.blocks if inside[i])
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

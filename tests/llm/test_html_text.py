@@ -17,6 +17,19 @@ def test_article_without_page_furniture():
     assert Page("<script>never closed <p>x</p>").text(None) == ""
 
 
+def test_wrappers_named_like_furniture_keep_their_article():
+    story, side = "<h1>Title</h1><p>" + "Long running text. " * 9 + "</p>", "<div class='sidebar'><p>Side</p></div><nav>Menu</nav>"
+    text = "Title " + " ".join(["Long running text."] * 9)
+    for name in ("layout has-sidebar", "no-sidebar", "with-menu"):
+        assert Page(f"<body><div class='{name}'><article>{story}</article>{side}</div></body>").text(None) == text
+        assert Page(f"<body><div class='{name}'><div class='text'>{story}</div>{side}</div><p>Us</p></body>").text(None) == text
+    assert Page(f"<body><form id=f><main>{story}</main>{side}</form></body>").text(None) == text
+    assert Page(f"<body><form id=f><div>{story}</div>{side}</form></body>").text(None) == text
+    reply = "<article><p>" + "A much longer reply. " * 30 + "</p></article>"
+    assert Page(f"<body><article>{story}</article><div id='comments'>{reply}</div></body>").text(None) == text
+    assert Page(f"<body><div>{story}<div class='ad'>{'Buy this now. ' * 30}</div></div></body>").text(None) == text
+
+
 def test_hosts_elect_a_container(spark):
     story = lambda i, main, side: (f"<html><body><div class='story n{i}'><p>{main}</p></div>"
                                    f"<div class='extra'><p>{side}</p></div></body></html>")
