@@ -1,7 +1,7 @@
 """The main text of web pages, found by a vote among the pages of a host.
 
 Every page scores its containers by the running text they hold, less the text of links, and names
-the best one by its path of tags and classes with numbers left out.  Pages of one host share a
+the best one, with the article around it, by its path of tags and classes with numbers left out.  Pages of one host share a
 template, so each host elects the path with the highest total score, and every page's text is
 then taken from the elected container.  A page that lacks it uses its own best container.
 """
@@ -39,6 +39,7 @@ SIDE_WORDS = frozenset(
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 #: Classes that begin with these are never around an article, however long their text is.
 FOREIGN = re.compile(r"(?:^|\s)(?:comments?|disqus|consent|cookies?|gdpr|disclaimer|notice|newsletter)(?![a-z])")
+RUNNING = frozenset("p blockquote pre h1 h2 h3 h4 h5 h6".split())
 
 
 class Page:
@@ -144,8 +145,24 @@ class Page:
             headline[self.sides[i][0]] += headline[i]
         return {i for i in range(1, len(self.sides)) if may[i] and 2 * held[i] > held[0] and (headline[i] or not headline[0])}
 
+    def _whole(self, container: int) -> int:
+        """The article or main element around a container, or else the widest one that adds only running text and headings."""
+        outer = container
+        while outer and self._tag(outer) not in ("article", "main"):
+            outer = self.parents[outer]
+        if outer:
+            return outer
+        other = [0] * len(self.paths)  # blocks of other kinds
+        for inside, text, linked, tag, _ in self.blocks:
+            other[inside] += tag not in RUNNING or 2 * linked > len(text)
+        for i in range(len(other) - 1, 0, -1):
+            other[self.parents[i]] += other[i]
+        while self._tag(outer := self.parents[container]) not in ("html", "body") and other[outer] == other[container]:
+            container = outer
+        return container
+
     def best(self) -> tuple[str, float]:
-        """The path and score of the container with the most running text.
+        """The path of the article around the container with the most running text, and that container's score.
 
         Text counts in full for its own container and by half for the one around it.
         """
@@ -155,7 +172,7 @@ class Page:
             scores[inside] += worth
             scores[self.parents[inside]] += worth / 2 * (inside > 0)
         top = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        return self.paths[top], scores[top]
+        return self.paths[self._whole(top)], scores[top]
 
     def text(self, path: str | None) -> str:
         """The text inside all containers with the path, or else inside the page's own best one."""

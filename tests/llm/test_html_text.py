@@ -30,6 +30,14 @@ def test_wrappers_named_like_furniture_keep_their_article():
     assert Page(f"<body><div>{story}<div class='ad'>{'Buy this now. ' * 30}</div></div></body>").text(None) == text
 
 
+def test_headline_and_lead_outside_the_longest_part():
+    parts = "<h1>Title</h1><p>Lead</p><div class='body'><p>" + "long text " * 99 + "</p></div><div class='end'><p>The end</p></div>"
+    text = "Title Lead " + "long text " * 99 + "The end"
+    for tag in ("article", "main", "div"):
+        page = Page(f"<body><{tag}>{parts}</{tag}><div class='extra'><p>More</p></div></body>")
+        assert page.text(None) == page.text(page.best()[0]) == text
+
+
 def test_hosts_elect_a_container(spark):
     story = lambda i, main, side: (f"<html><body><div class='story n{i}'><p>{main}</p></div>"
                                    f"<div class='extra'><p>{side}</p></div></body></html>")
