@@ -142,13 +142,15 @@ def _evidence(toxic: float, clean: float, share: float) -> float:
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: int = 200, least_evidence: float = 20.0,
-                  least_share: float = 0.03) -> Lexicon:
+                  least_docs: int = 5) -> Lexicon:
     """A lexicon from at most ``rows`` labelled documents, up to half of them toxic.
 
     docs: ``doc_id, text``; labels: ``doc_id, toxic`` (0 or 1; others are left out).  Terms are
     chosen one by one, each for the toxic documents that the ones before don't explain, so a word
     that merely goes with toxic terms is not taken.  A term needs a log-likelihood ratio of
-    ``least_evidence`` and has to occur in ``least_share`` of the toxic documents.  Without labels of both kinds the lexicon is empty.
+    ``least_evidence`` and has to occur in ``least_docs`` toxic documents, however many there are, so
+    that terms of a rare language or topic count too.  Near copies, which mostly share the lowest
+    hashes of their words, count as one document for a term: they are no evidence of their own.  Without labels of both kinds the lexicon is empty.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     half = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2)
@@ -157,17 +159,18 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: i
         F.filter(F.array(*map(F.lit, STEMS)), lambda n: F.char_length(w) > n), lambda n: F.substring(w, F.lit(1), n)))))
     sample = (docs.where("text is not null").select("doc_id", "text")
               .join(F.broadcast(half(0).union(half(1))), "doc_id")  # at most `rows` ids
-              .select("doc_id", "toxic", found.alias("words")))
-    totals = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+              .select("toxic", found.alias("words"))
+              .withColumn("origin", F.xxhash64(F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 3))))
+    totals = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count_distinct("origin").alias("n")).collect()}
     if len(totals) < 2:
         return Lexicon()
     share = totals[1] / (totals[0] + totals[1])
     kind = lambda stem, column: F.transform(column, lambda w: F.struct(F.lit(stem).alias("stem"), w.alias("term")))
-    uses = sample.select("doc_id", "toxic", F.explode(F.concat(kind(False, "words"), kind(True, stems))).alias("t")).select("doc_id", "toxic", "t.*")
+    uses = sample.select("origin", "toxic", F.explode(F.concat(kind(False, "words"), kind(True, stems))).alias("t")).select("origin", "toxic", "t.*").distinct()
     both = F.col("a") + F.col("b")
     part = lambda n, p: F.when(n > 0, n * F.log(n / (both * p))).otherwise(0.0)
     ranked = (uses.groupBy("stem", "term").agg(F.count_if(F.col("toxic") == 1).alias("a"), F.count_if(F.col("toxic") == 0).alias("b"))
-              .where((F.col("a") >= least_share * totals[1]) & (F.col("a") * (1 - share) > 8 * F.col("b") * share))
+              .where((F.col("a") >= least_docs) & (F.col("a") * (1 - share) > 8 * F.col("b") * share))
               .withColumn("evidence", 2 * (part(F.col("a"), share) + part(F.col("b"), 1 - share)))
               .where(F.col("evidence") >= least_evidence)
               .orderBy(F.desc("evidence"), "stem", F.desc(F.char_length("term")), "term").limit(10 * terms).collect())
@@ -175,7 +178,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: i
         return Lexicon()
     wanted = docs.sparkSession.createDataFrame([(r.stem, r.term) for r in ranked], "stem boolean, term string")
     where = {(r.stem, r.term): set(r.ids) for r in uses.where("toxic = 1").join(F.broadcast(wanted), ["stem", "term"])
-             .groupBy("stem", "term").agg(F.collect_set("doc_id").alias("ids")).collect()}
+             .groupBy("stem", "term").agg(F.collect_set("origin").alias("ids")).collect()}
     known_terms: Counter[int] = Counter()
     chosen: dict[bool, dict[str, float]] = {False: {}, True: {}}
     while ranked and len(chosen[False]) + len(chosen[True]) < terms:

@@ -54,3 +54,20 @@ def test_learned_terms_and_odd_rows(spark):
     truth = dict(labels) | {None: 0, 1000: 0, 1001: 0, 1002: 1}
     assert all((r.score >= 0.3) == bool(truth[r.doc_id]) for r in rows)
     assert learn_lexicon(df.limit(0), known) == learn_lexicon(df, known.limit(0)) == Lexicon()
+
+
+def test_terms_of_a_rare_topic_are_learned_and_words_of_copies_are_not(spark):
+    # Made-up texts: 2% of the toxic ones have a term of their own, and 30 others are copies of one text.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    copied, docs = rng.choices(words, k=60) + ["zzyzx", "wretch"], []
+    for i in range(4000):
+        text = rng.choices(words, k=30)
+        if i < 1000:
+            text = [*copied[:i], "new", *copied[i + 1:]] if i < 30 else [*text, "scoundrel" if i < 50 else "wretch"]
+        docs.append((i, " ".join(text), int(i < 1000)))
+    df = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    lexicon = learn_lexicon(df.drop("toxic"), df.drop("text"))
+    automaton = TermAutomaton(lexicon)
+    assert automaton["scoundrel"] > 0.5 and automaton["wretch"] > 0.5
+    assert not automaton["zzyzx"]
