@@ -16,6 +16,7 @@ from reelhouse.llm.bpe import map_encoded
 from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.jaccard import near_duplicates
 from reelhouse.llm.mixing import mix_sources
+from reelhouse.llm.personal import FORMS, find_personal_data
 from reelhouse.llm.secrets import find_secrets
 from reelhouse.llm.sharding import shard_by_bytes
 from reelhouse.llm.topk import top_scores
@@ -146,3 +147,11 @@ def token_alignment(spark: SparkSession, root: str, tokenizer: str | None = None
                           [*map(count, ("n_a", "n_b", "n_groups", "n_links")), ("groups_sha256", "string", pa.string()),
                            ("links", "array<long>", pa.list_(pa.int64()))])
     return score_links(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Positions of the personal data in every document.  Counts and digest cover what was found by form."""
+    found = find_personal_data(read_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("by_form", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *(count(form.kind) for form in FORMS), F.sha2(_span_list(F.col("by_form")).cast("binary"), 256).alias("base_sha256"),
+                        _span_list(F.array_sort(F.concat("by_form", "by_context"))).alias("spans"))
