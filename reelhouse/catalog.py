@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from reelhouse.plans import archive_jobs as archive
+from reelhouse.plans import daily_runs, repair, statistics_refresh, warehouse_views
 from reelhouse.plans import extract_jobs as extract
 from reelhouse.plans import load_jobs as load
 from reelhouse.plans import model_jobs as model
@@ -86,6 +87,11 @@ JOBS = {
     "view_forecast_next_day": model.view_forecast_next_day,
     "engagement_clusters": model.engagement_clusters,
     "channel_weekly_growth": archive.channel_weekly_growth,
+    "dimension_versions": archive.dimension_versions,
+    "late_snapshot_backfill": repair.late_snapshot_backfill,
+    "load_run_audit": daily_runs.load_run_audit,
+    "loaded_warehouse_views": warehouse_views.loaded_warehouse_views,
+    "statistics_refresh": statistics_refresh.statistics_refresh,
 }
 
 REFERENCE_SQL = {

@@ -27,14 +27,6 @@ from reelhouse.functions.durations import (duration_label, duration_total_second
                                            seconds_to_interval)
 from reelhouse.operators.snapshots import applied_snapshots, presence
 
-STAGING_COLUMNS = ("video_id", "title", "published_at", "duration", "duration_readable",
-                   "view_count", "like_count", "comment_count", "channel_id",
-                   "channel_handle", "extraction_date", "created_at")
-
-DIMENSION_COLUMNS = ("video_id", "title", "published_at", "duration", "duration_readable",
-                     "duration_seconds", "duration_label", "channel_id", "channel_handle",
-                     "created_at", "updated_at")
-
 
 def replay_presence(files: DataFrame, entries: DataFrame) -> DataFrame:
     """Applied snapshot rows with run bookkeeping (see :func:`presence`)."""
@@ -43,8 +35,12 @@ def replay_presence(files: DataFrame, entries: DataFrame) -> DataFrame:
 
 def staging_from_presence(p: DataFrame) -> DataFrame:
     """Final staging rows: one per video listed in its channel's last applied file."""
-    last = p.where(F.col("file_seq") == F.col("last_seq"))
-    return last.select(
+    return staged_rows(p.where(F.col("file_seq") == F.col("last_seq")))
+
+
+def staged_rows(p: DataFrame) -> DataFrame:
+    """The staging row of each presence row's video, as it stood after that file."""
+    return p.select(
         "video_id",
         "title",
         F.col("run_first.published_ts").alias("published_at"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelhouse.operators import archive_analytics as A
 from reelhouse.operators import replay
 from reelhouse.operators.snapshots import quarantined_files
+from reelhouse.operators import versions
 from reelhouse.session import job_folder
 from reelhouse.sources.archive import write_envelopes
 from reelhouse.sources.tables import read_table
@@ -176,3 +177,8 @@ def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def channel_weekly_growth(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots and view, like and comment growth per channel and week."""
     return A.channel_weekly_growth(_files(spark, root), _presence(spark, root))
+
+
+def dimension_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each video's title, duration and handle, with the time it was valid."""
+    return versions.dimension_versions(_files(spark, root), _entries(spark, root))

@@ -109,10 +109,7 @@ def daily_refresh(spark: SparkSession, root: str, extraction_time=None) -> DataF
     ar.write_envelopes(envelopes, f"{folder}/archive")
 
     landed = ar.reject_incomplete(ar.read_envelopes(spark, f"{folder}/archive"))
-    name = F.concat(F.col("channel_handle"), F.lit("_"),
-                    F.date_format(F.col("extraction_date").try_cast("timestamp_ntz"),
-                                  "yyyyMMdd_HHmmss"), F.lit(".json"))
-    new_files, new_entries = ar.envelopes_to_tables(landed, name)
+    new_files, new_entries = ar.envelopes_to_tables(landed)  # named by path: handles may be shared
     run = apply_snapshots(spark, new_files, new_entries, warehouse, "latest")
     _, summary = scan_warehouse(spark, warehouse, f"{folder}/reports")
     record = WarehouseStore(spark, warehouse).run_record(run)

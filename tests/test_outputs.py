@@ -18,7 +18,7 @@ def test_extraction_archives_envelopes_and_reports_missing_channels(spark, scrat
     envelopes = extract_jobs.extract_channel_snapshots(spark, root(), archive_path=scratch_dir)
     written = ar.read_envelopes(spark, f"{scratch_dir}/archive")
     assert written.count() == envelopes.count()
-    assert len(glob.glob(f"{scratch_dir}/archive/channel_key=*/stamp=*/*.json")) == envelopes.count()
+    assert len(glob.glob(f"{scratch_dir}/archive/channel_key=*/stamp=*/envelope=*/*.json")) == envelopes.count()
     assert written.where("extraction_date IS NULL").count() == 0
     missing = spark.read.parquet(f"{scratch_dir}/channels_not_found").select("channel_id").collect()
     lookups = read_table(spark, root(), "channel_responses")
