@@ -205,7 +205,7 @@ def resume_from_export(spark: SparkSession, root: str) -> DataFrame:
         "staging": staging, "dimension": dimension,
         "history": history.join(dimension.select("video_id", "channel_id"), "video_id", "left"),
         "deletions": spark.createDataFrame([], "video_id STRING, channel_id STRING, deleted_at TIMESTAMP_NTZ"),
-        "channel_state": loaded,
+        "channel_state": loaded.withColumn("data_run", F.lit(run)),
     })
     max_id = history.agg(F.max("id")).first()[0] or 0
     store.commit(run, {"files_applied": 0, "files_skipped": 0, "files_quarantined": 0,

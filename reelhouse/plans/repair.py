@@ -72,7 +72,9 @@ def repair_late_snapshots(spark: SparkSession, files: DataFrame, entries: DataFr
     run = store.new_run_number()
     store.write_tables(run, {"history": rows, "deletions": deletions})
     count = store.read_uncommitted("history", run).count()
-    store.commit(run, {"files_applied": 0, "history_rows_added": count, "max_history_id": next_id + count - 1})
+    before = store.run_record()
+    store.commit(run, {"files_applied": 0, "staging_rows": before["staging_rows"], "dimension_rows": before["dimension_rows"],
+                       "history_rows_added": count, "max_history_id": next_id + count - 1})
     return changes
 
 

@@ -53,7 +53,9 @@ def refresh_statistics(spark: SparkSession, details: DataFrame, warehouse_root:
                              "unlisted": orphans(newest, channels, "video_id")})
     added = store.read_uncommitted("history", run)
     count = added.count()
-    store.commit(run, {"files_applied": 0, "history_rows_added": count, "max_history_id": next_id + count - 1})
+    before = store.run_record()
+    store.commit(run, {"files_applied": 0, "staging_rows": before["staging_rows"], "dimension_rows": before["dimension_rows"],
+                       "history_rows_added": count, "max_history_id": next_id + count - 1})
     return added.drop("channel_id")
 
 
@@ -61,7 +63,8 @@ def seed_warehouse(spark: SparkSession, dimension: DataFrame, history: DataFrame
     """Commit existing tables, whole and as they are, as a run of the warehouse."""
     store = WarehouseStore(spark, warehouse_root)
     run = store.new_run_number()
-    store.write_tables(run, {"dimension": dimension,
+    state = dimension.select("channel_id", F.lit(None).alias("last_applied"), F.lit(run).alias("data_run")).distinct()
+    store.write_tables(run, {"dimension": dimension, "channel_state": state,
                              "history": history.join(dimension.select("video_id", "channel_id"), "video_id", "left")})
     last = store.read_uncommitted("history", run).agg(F.max("id"), F.count(F.lit(1))).first()
     store.commit(run, {"files_applied": 0, "history_rows_added": last[1], "max_history_id": last[0] or 0})

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.operators.versions import dimension_versions
 from reelhouse.plans.daily_runs import load_daily_runs, run_audit
@@ -185,3 +186,31 @@ def test_every_applied_file_is_validated(spark, scratch_dir):
             with pytest.raises(LoadRejected):
                 for f in files:
                     apply_snapshots(spark, *frames(spark, [f], entries), apart, mode)
+
+
+def test_a_load_writes_its_own_channels_only(spark, scratch_dir):
+    files, entries = archive(8, channels=3, days=4)
+    last = max(f[4] for f in files if f[4] and f[3] == "UC1")
+    late = [f for f in files if f[4] == last]
+    apply_snapshots(spark, *frames(spark, [f for f in files if f not in late], entries), f"{scratch_dir}/parts")
+    run = apply_snapshots(spark, *frames(spark, late, entries), f"{scratch_dir}/parts")
+    apply_snapshots(spark, *frames(spark, files, entries), f"{scratch_dir}/whole")
+    parts, whole = (WarehouseStore(spark, f"{scratch_dir}/{name}") for name in ("parts", "whole"))
+    for table in ("staging", "dimension"):
+        assert {r.channel_id for r in parts.read_uncommitted(table, run).select("channel_id").collect()} == {"UC1"}
+        assert sorted(map(repr, parts.read_full(table).collect())) == sorted(map(repr, whole.read_full(table).collect()))
+        assert parts.run_record()[f"{table}_rows"] == whole.read_full(table).count()
+    before = [sorted(map(repr, df.collect())) for df in (parts.read_full("staging"), parts.read_full("dimension"), parts.read_history())]
+    compacted = parts.compact()
+    assert parts.read_channel_state().where(F.col("data_run") != compacted).isEmpty()
+    assert before == [sorted(map(repr, df.collect())) for df in (parts.read_full("staging"), parts.read_full("dimension"), parts.read_history())]
+    assert parts.read_full("staging", run).count() == len(before[0])
+
+
+def test_a_video_of_an_unchanged_channel_is_still_taken(spark, scratch_dir):
+    entry = lambda name, video: (name, 1, video, "t", "2026-11-01T00:00:00Z", "PT1M", "1:00", "1", "1", "1")
+    file = lambda name, channel, day: (name, DAY + dt.timedelta(days=day), "h", channel, (DAY + dt.timedelta(days=day)).isoformat(), 1)
+    for mode in ("archive", "arrival", "latest"):
+        apply_snapshots(spark, *frames(spark, [file("a", "A", 0)], [entry("a", "v")]), f"{scratch_dir}/{mode}", mode)
+        with pytest.raises(LoadRejected, match="two channels"):
+            apply_snapshots(spark, *frames(spark, [file("b", "B", 1)], [entry("b", "v")]), f"{scratch_dir}/{mode}", mode)
