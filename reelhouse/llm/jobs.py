@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm.alignment import Alignment, map_aligned, pair_numbers, score_links
+from reelhouse.llm.alignment import Groups, link_array, map_aligned, score_links
 from reelhouse.llm.bpe import map_encoded
 from reelhouse.llm.html_text import extract_text
 from reelhouse.llm.jaccard import near_duplicates
@@ -116,31 +114,14 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read_table(spark, root, "documents"))
 
 
-@lru_cache(maxsize=1)
-def _numbers(count: int) -> list[str]:
-    """Every number below ``count`` with a comma, a bar and a semicolon behind it."""
-    return [f"{i}{mark}" for i in range(count) for mark in ",|;"]
-
-
-def group_list(x: Alignment) -> str:
-    """The groups in order, as in ``a1,a2|b1;a3|b2,b3``: ids of the first side, then of the second."""
-    marks = [np.append(np.diff(group) > 0, True) * last for group, last in ((x.a_group, 1), (x.b_group, 2))]
-    codes = np.zeros(len(x.a) + len(x.b), np.int64)
-    codes[np.arange(len(x.a)) + np.searchsorted(x.b_group, x.a_group, "left")] = 3 * x.a + marks[0]
-    codes[np.arange(len(x.b)) + np.searchsorted(x.a_group, x.b_group, "right")] = 3 * x.b + marks[1]
-    return "".join(map(_numbers(1 << 17).__getitem__, codes.tolist()))[:-1]
-
-
 def token_alignment(spark: SparkSession, root: str, tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers fall together in every document, and how usual its pairs are."""
     with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
 
-    def digest(x: Alignment | None) -> tuple:
-        if x is None:
-            return 0, 0, 0, 0, "", np.zeros(0, np.int64)
-        links = pair_numbers(x)
-        return len(x.a), len(x.b), x.groups, len(links), hashlib.sha256(group_list(x).encode()).hexdigest(), links
+    def digest(x: Groups | None) -> tuple:
+        links = link_array(x)
+        return (*x[:3], len(links), hashlib.sha256(x.groups.encode()).hexdigest(), links) if x else (0, 0, 0, 0, "", links)
 
     count = lambda name: (name, "long", pa.int64())
     aligned = map_aligned(read_table(spark, root, "documents"), tokenizer_definition(tokenizer), model, digest,

@@ -1,12 +1,13 @@
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
 from reelhouse.llm import jobs
-from reelhouse.llm.alignment import align_documents, coalesce
+from reelhouse.llm.alignment import TokenizerPair, align_documents, coalesce
 from reelhouse.llm.bpe import byte_characters
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -73,7 +74,17 @@ def test_empty_table_and_token_lists(spark, scratch_dir):
     folder = os.environ["TOKENIZER_DIR"]
     row = align_documents(spark.createDataFrame([(1, "unbelievable")], "doc_id long, text string"), jobs.tokenizer_definition(),
                           open(f"{folder}/piece_bpe_32k.model", "rb").read()).first()
-    assert [len(row.a), len(row.b)] == [len(row.a_group), len(row.b_group)] and row.a_group[-1] == row.b_group[-1]
+    assert row.groups.count("|") == row.groups.count(";") + 1 == len(row.links)
+
+
+def test_parts_that_were_met_before_change_nothing():
+    folder = os.environ["TOKENIZER_DIR"]
+    pair = TokenizerPair(jobs.tokenizer_definition(), open(f"{folder}/piece_bpe_32k.model", "rb").read())
+    rng = random.Random(3)
+    pieces = ["a", "word", " ", "  ", "\n", "\t", "\xa0", "\x1c", "é", "日本", "🙂", "'s", ".", "12", "the", "▁", "\u3000", "ﬁ", "e\u0301", "<s>", "-"]
+    texts = ["".join(rng.choices(pieces, weights=[3 if p == " " else 1 if p != "▁" else 0.05 for p in pieces], k=rng.randint(1, 30))) for _ in range(1500)]
+    for text, x, (groups, _) in zip(texts, pair.align(texts), by_hand(texts)):
+        assert (x.groups if x else "") == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups), repr(text)
 
 
 def test_overlaps_cover_every_byte():
@@ -84,4 +95,4 @@ def test_overlaps_cover_every_byte():
         x = coalesce(np.arange(len(cuts[0])), np.arange(len(cuts[1])), *sizes)
         owner = [np.repeat(np.arange(len(s)), s) for s in sizes]
         assert sorted(zip(x.left.tolist(), x.right.tolist())) == sorted(set(zip(*(o.tolist() for o in owner))))
-        assert x.groups == len(set(cuts[0].tolist()) & set(cuts[1].tolist())) == x.together.sum()
+        assert x.a_group[-1] + 1 == len(set(cuts[0].tolist()) & set(cuts[1].tolist())) == x.together.sum()
