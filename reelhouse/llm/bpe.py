@@ -21,6 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from reelhouse.llm.workers import give_back
+
 #: How byte-level tokenizers split a text into words, with white space by its Unicode property.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -28,6 +30,9 @@ WORDS = regex.compile(
 #: Entries that a worker keeps of its word and transition tables before it starts them anew.
 WORD_ENTRIES, ARC_ENTRIES = 200_000, 500_000
 
+#: Documents whose token ids a worker holds at once.
+SLICE = 100
+
 
 def byte_characters() -> dict[str, int]:
     """The printable stand-ins for bytes in a byte-level vocabulary: visible Latin-1 characters
@@ -171,11 +176,13 @@ def map_encoded(docs: DataFrame, definition: str, result: Callable[[MergeAutomat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = compiled(shared.value)
-        for batch in batches:
+        give_back()
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, len(b), SLICE)):
             rows = [result(automaton, text, automaton.encode(text))
                     for text in (x.as_py() or "" for x in batch.column(1))]
             columns = [pa.array([r[i] for r in rows], kind) for i, (_, _, kind) in enumerate(fields)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *(f[0] for f in fields)])
+        give_back()
 
     schema = "doc_id long, " + ", ".join(f"{name} {kind}" for name, kind, _ in fields)
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(encode, schema)

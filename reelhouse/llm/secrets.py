@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.joins import small_or_shuffled
+from reelhouse.llm.text import quoted
 from reelhouse.llm.trigrams import trigram_query
 
 
@@ -84,12 +85,12 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.transform(kept, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), s["end"]))
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``secrets``: an array of ``start, rank, kind, end`` in order of position.
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, column: str = "secrets") -> DataFrame:
+    """``docs`` with the column ``secrets`` (or ``column``): an array of ``start, rank, kind, end`` in order of position.
 
     Positions count code points; ``end`` is exclusive.  Null and empty texts have an empty array.
     Rows with the same or no id are searched each on its own; every column of ``docs`` is kept,
-    and a column named ``secrets`` is replaced.
+    and a column of the new one's name is replaced.  An empty table gives no rows.
     """
     found = candidates(docs.select("doc_id", "text"), rules).select(
         F.col("doc_id").alias("_candidate_id"), F.col("kinds").alias("_kinds"))
@@ -99,19 +100,21 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     for rank, rule in enumerate(rules):
         candidate = F.array_contains("_kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
         spans.append(F.when(candidate & F.rlike(text, F.lit(rule.pattern)), _spans(text, rule, rank)).otherwise(none))
-    return (joined.withColumn("secrets", F.array_sort(F.concat(*spans)))
+    return (joined.withColumn(column, F.array_sort(F.concat(*spans)))
             .drop("_candidate_id", "_kinds"))
 
 
 def redact(docs: DataFrame, mark: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with ``mark`` in place of every secret; overlapping secrets become one mark."""
+    column = max(docs.columns, key=len) + "_secrets"  # no column of the table has this name
     def step(done: Column, span: Column) -> Column:
         begin, end = span["start"], span["end"]
         before = F.substring("text", done["at"] + 1, begin - done["at"])
         return F.struct(F.greatest(done["at"], end).alias("at"),
                         F.when(begin >= done["at"], F.concat(done["text"], before, F.lit(mark))).otherwise(done["text"]).alias("text"))
 
-    done = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
+    done = F.aggregate(quoted(column), F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
     rest = F.substring("text", done["at"] + 1, F.char_length("text"))
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, F.concat(done["text"], rest)).otherwise(F.col("text"))).select(docs.columns)
+    found = find_secrets(docs, rules, column)
+    text = F.when(F.size(quoted(column)) > 0, F.concat(done["text"], rest)).otherwise(F.col("text"))
+    return found.withColumn("text", text).select(*map(quoted, docs.columns))

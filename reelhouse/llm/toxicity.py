@@ -71,6 +71,11 @@ class TermAutomaton(dict):
                 node = self.next[node][c]
             self.limit[node] = max(self.limit[node], most)
             self.ends[node] = weight, most
+        self.forget()
+
+    def forget(self) -> None:
+        """Start the word table and the states anew, as both grow with the words met."""
+        self.clear()
         self.states: list[frozenset[tuple[int, int]]] = [frozenset()]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[tuple[int, str], int] = {}
@@ -105,6 +110,8 @@ class TermAutomaton(dict):
         return found
 
     def __missing__(self, word: str) -> float:
+        if len(self) >= WORD_ENTRIES:
+            self.forget()
         weight = max((self.lexicon.stems.get(word[:n], 0.0) for n in STEMS), default=0.0)
         if not weight and word not in self.lexicon.clean:
             state = self.start
@@ -115,8 +122,6 @@ class TermAutomaton(dict):
             for node, edits in self.states[state]:
                 if node in self.ends and edits <= self.ends[node][1]:
                     weight = max(weight, self.ends[node][0] * MISSPELLED**edits)
-        if len(self) >= WORD_ENTRIES:
-            self.clear()
         self[word] = weight
         return weight
 
@@ -141,7 +146,7 @@ def _evidence(toxic: float, clean: float, share: float) -> float:
     return 2 * (part(toxic, share) + part(clean, 1 - share))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: int = 200, least_evidence: float = 20.0,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, least_evidence: float = 20.0,
                   least_docs: int = 5) -> Lexicon:
     """A lexicon from at most ``rows`` labelled documents, up to half of them toxic.
 
@@ -173,7 +178,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: i
               .where((F.col("a") >= least_docs) & (F.col("a") * (1 - share) > 8 * F.col("b") * share))
               .withColumn("evidence", 2 * (part(F.col("a"), share) + part(F.col("b"), 1 - share)))
               .where(F.col("evidence") >= least_evidence)
-              .orderBy(F.desc("evidence"), "stem", F.desc(F.char_length("term")), "term").limit(10 * terms).collect())
+              .orderBy(F.desc("evidence"), "stem", F.desc(F.char_length("term")), "term").collect())  # terms of the bounded sample
     if not ranked:
         return Lexicon()
     wanted = docs.sparkSession.createDataFrame([(r.stem, r.term) for r in ranked], "stem boolean, term string")
@@ -181,7 +186,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 8000, terms: i
              .groupBy("stem", "term").agg(F.collect_set("origin").alias("ids")).collect()}
     known_terms: Counter[int] = Counter()
     chosen: dict[bool, dict[str, float]] = {False: {}, True: {}}
-    while ranked and len(chosen[False]) + len(chosen[True]) < terms:
+    while ranked:
         worth = [_evidence(sum(EXPLAINED ** known_terms[i] for i in where[r.stem, r.term]), r.b, share) for r in ranked]
         if max(worth) < least_evidence:
             break
@@ -214,7 +219,7 @@ def score_documents(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in batches:
             scores = [automaton.score(text.as_py() or "") for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
-        automaton.clear()
+        automaton.forget()
         give_back()
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(score, "doc_id long, score double")
@@ -228,7 +233,7 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.3) -> DataFra
         automaton = TermAutomaton(lexicon)
         for batch in batches:
             yield batch.filter(pa.array([automaton.score(text.as_py() or "") < least for text in batch.column(position)], pa.bool_()))
-        automaton.clear()
+        automaton.forget()
         give_back()
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,6 +1,31 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from reelhouse.llm.mixing import mix_sources
+from reelhouse.llm.text import first_words, word_count
+
+
+def test_mixed_texts_have_the_words_that_the_mix_takes(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    # Names that the stages use themselves.
+    docs = (spark.read.parquet(f"{root}/documents.parquet")
+            .selectExpr("*", "1 as size", "2 as words", "3 as times", "4 as secrets", "5 as `a.b`"))
+    mixed = corpus_pipeline.mixed_sources(spark, corpus_pipeline.without_secrets(spark, docs, root), root)
+    assert mixed.dtypes == docs.dtypes
+    assert mixed.where("size <> 1 or words <> 2 or times <> 3 or secrets <> 4 or `a.b` <> 5 or n_chars <> char_length(text)").count() == 0
+    got = {r.source: r.words for r in mixed.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("words")).collect()}
+    planned = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.max("target").alias("target"))
+    for row in planned.collect():
+        assert abs(got[row.source] - row.target) <= 0.03 * row.target
+
+
+def test_first_words(spark):
+    text = " one\t two\n\nthree  "
+    df = spark.createDataFrame([(text, n) for n in range(1, 5)], "text string, n int")
+    got = df.select(first_words(F.col("text"), word_count(F.col("text")), F.col("n")).alias("t")).collect()
+    assert [r.t for r in got] == ["one", "one\t two", text, text]
 
 
 def test_stages_on_given_and_odd_tables(spark, scratch_dir):
