@@ -16,6 +16,7 @@ from reelhouse.llm.jobs import held_out, read_table, tokenizer_definition
 from reelhouse.llm.joins import small_or_shuffled
 from reelhouse.llm.mixing import mix_sources
 from reelhouse.llm.secrets import redact
+from reelhouse.llm.text import first_words, quoted, word_count
 from reelhouse.llm.toxicity import drop_toxic, learn_lexicon
 from reelhouse.session import job_folder
 
@@ -39,17 +40,32 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
+def counted(docs: DataFrame) -> DataFrame:
+    """``docs`` with the lengths of its present texts, if it has a column for them."""
+    return docs.withColumns({c: F.char_length("text").cast("long") for c in docs.columns if c == "n_chars"})
+
+
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    return redact(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return counted(redact(docs))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it, in whole or in part."""
-    times = (mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id"))
-             .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("times")))
-    return (docs.join(small_or_shuffled(times), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(docs.columns))
+    """Every document as often as the mix takes it; the last copy ends where the mix stops taking words.
+
+    A mix takes a source's documents from their first word on, so what it takes of a document are
+    whole copies and the beginning of one more.  Rows without id, or with the same one, share evenly
+    what is taken of them together.
+    """
+    taken = (mix_sources(docs).where("taken > 0").groupBy("doc_id")
+             .agg((F.sum("taken") / F.sum("size")).alias("times")))
+    rows = docs.select(F.struct(*map(quoted, docs.columns)).alias("document"), word_count(F.col("text")).alias("size"))
+    words = F.round(F.col("times") * F.col("size")).cast("long")
+    copies = (rows.join(small_or_shuffled(taken), F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
+              .withColumn("words", words).where("words > 0")
+              .withColumn("before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("words") - 1, F.col("size")))))
+    text = first_words(F.col("document.text"), F.col("size"), F.col("words") - F.col("before"))
+    return counted(copies.select(*[text.alias(c) if c == "text" else F.col("document").getField(c).alias(c) for c in docs.columns]))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
