@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -46,7 +47,7 @@ class Page:
     """A page's text blocks, each with the containers around it."""
 
     def __init__(self, source: str) -> None:
-        self.paths: list[str] = ["html"]  # of the containers, in page order
+        self.labels: list[str] = ["html"]  # of the containers, in page order: tag and generalised classes
         self.parents: list[int] = [0]
         self.blocks: list[tuple[int, str, int, str, int]] = []  # container, text, characters inside links, tag, furniture
         self.sides: list[tuple[int, bool]] = [(0, False)]  # furniture: the one around it, whether it may be around an article; 0 is none
@@ -60,6 +61,7 @@ class Page:
 
     def _read(self, source: str) -> None:
         open_: list[tuple[str, int, int]] = [("html", 0, 0)]  # tag, container, furniture
+        nested: Counter[str] = Counter()  # open elements by tag
         parts: list[str] = []
         linked, in_link, at = 0, 0, 0
 
@@ -88,30 +90,50 @@ class Page:
             if tag not in INLINE:
                 close_block()
             if m[2]:
-                if any(x[0] == tag for x in open_[1:]):
-                    while open_.pop()[0] != tag:
-                        pass
+                while nested[tag]:
+                    ended = open_.pop()[0]
+                    nested[ended] -= 1
+                    if ended == tag:
+                        break
             elif tag not in VOID and not m[0].endswith("/>") and tag not in INLINE:
                 if tag in SELF_ENDING and open_[-1][0] == tag:
                     open_.pop()
+                    nested[tag] -= 1
                 _, inside, side = open_[-1]
                 names = " ".join(v for x in NAMED.findall(m[4]) for v in x[1:] if v).lower() if m[4] else ""
-                never = tag in SIDE_TAGS and tag != "form" or tag == "header" and not any(x[0] in ("article", "main") for x in open_)
+                never = tag in SIDE_TAGS and tag != "form" or tag == "header" and not nested["article"] + nested["main"]
                 if never or tag == "form" or tag not in ("html", "body", "article", "main") and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names)):
                     self.sides.append((side, not never and not FOREIGN.search(names)))
                     side = len(self.sides) - 1
                 if tag in CONTAINERS:
-                    label = ".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))])
-                    self.paths.append(f"{self.paths[inside]}/{label}")
+                    self.labels.append(".".join([tag, *sorted(set(re.sub(r"\d+", "#", names).split()))]))
                     self.parents.append(inside)
                     self.within.append(side)
-                    inside = len(self.paths) - 1
+                    inside = len(self.labels) - 1
                 open_.append((tag, inside, side))
+                nested[tag] += 1
         text(len(source))
         close_block()
 
     def _tag(self, container: int) -> str:
-        return self.paths[container].rpartition("/")[2].partition(".")[0]
+        return self.labels[container].partition(".")[0]
+
+    def _path(self, container: int) -> str:
+        """The labels from the page's root to the container."""
+        labels = [self.labels[container]]
+        while container:
+            container = self.parents[container]
+            labels.append(self.labels[container])
+        return " ".join(reversed(labels))
+
+    def _at(self, path: str | None) -> list[bool]:
+        """Which containers have the path; none if it is null."""
+        labels = path.split(" ") if path else []
+        depth = [int(labels[:1] == self.labels[:1])]  # labels of the path that lead to each container; 0: another way
+        for label, parent in zip(self.labels[1:], self.parents[1:]):
+            at = depth[parent]
+            depth.append(at + 1 if 0 < at < len(labels) and labels[at] == label else 0)
+        return [0 < at == len(labels) for at in depth]
 
     def _around_article(self) -> set[int]:
         """Elements that are named like furniture, or are forms, but wrap the page's article.
@@ -127,7 +149,7 @@ class Page:
         article = [0]  # the closest one around each container
         for i, parent in enumerate(self.parents[1:], 1):
             article.append(i if self._tag(i) in ("article", "main") else article[parent])
-        lengths, held, headline = [0] * len(self.paths), [0] * len(self.sides), [0] * len(self.sides)
+        lengths, held, headline = [0] * len(self.labels), [0] * len(self.sides), [0] * len(self.sides)
         for inside, text, linked, tag, side in self.blocks:
             if may[side]:
                 lengths[article[inside]] += len(text) - linked
@@ -152,7 +174,7 @@ class Page:
             outer = self.parents[outer]
         if outer:
             return outer
-        other = [0] * len(self.paths)  # blocks of other kinds
+        other = [0] * len(self.labels)  # blocks of other kinds
         for inside, text, linked, tag, _ in self.blocks:
             other[inside] += tag not in RUNNING or 2 * linked > len(text)
         for i in range(len(other) - 1, 0, -1):
@@ -166,19 +188,19 @@ class Page:
 
         Text counts in full for its own container and by half for the one around it.
         """
-        scores = [0.0] * len(self.paths)
+        scores = [0.0] * len(self.labels)
         for inside, text, linked, *_ in self.blocks:
             worth = (len(text) - linked) * (1 - linked / len(text))
             scores[inside] += worth
             scores[self.parents[inside]] += worth / 2 * (inside > 0)
         top = max(range(len(scores)), key=lambda i: (scores[i], -i))
-        return self.paths[self._whole(top)], scores[top]
+        return self._path(self._whole(top)), scores[top]
 
     def text(self, path: str | None) -> str:
         """The text inside all containers with the path, or else inside the page's own best one."""
-        if path not in self.paths:
-            path = self.best()[0]
-        inside = [p == path for p in self.paths]
+        inside = self._at(path)
+        if not any(inside):
+            inside = self._at(self.best()[0])
         for i, parent in enumerate(self.parents):
             inside[i] = inside[i] or inside[parent]
         return " ".join(text for i, text, *_ in self.blocks if inside[i])

@@ -1,3 +1,5 @@
+import tracemalloc
+
 from reelhouse.llm.html_text import Page, extract_text
 
 PLAIN = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -52,3 +54,18 @@ def test_hosts_elect_a_container(spark):
     assert got[6] == TEXT
     assert got[7] == got[8] == ""
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_classes_with_slashes():
+    page = Page('<div class="w-1/2"><main class="w-1/2"><p>The story</p></main><div>Other</div></div>')
+    assert page.text(None) == page.text(page.best()[0]) == "The story"
+
+
+def test_many_unclosed_elements_take_little_memory():
+    source = "<div class='box'>" * 100_000 + "<p>Some text" + "</p></span>" * 10_000
+    tracemalloc.start()
+    try:
+        assert Page(source).text(None) == "Some text"
+        assert tracemalloc.get_traced_memory()[1] < 100_000_000
+    finally:
+        tracemalloc.stop()
