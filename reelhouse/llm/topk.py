@@ -17,7 +17,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.vectors import is_finite, matrix
+from reelhouse.llm.vectors import is_finite, matrix, paired_products
 from reelhouse.session import ensure_checkpoint_dir
 
 SCORES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -60,7 +60,7 @@ def _search(k: int, slices: int):
                 least = np.ceil(cutoffs / len(parts) - 1e-6).astype(scores.dtype)
                 chosen |= scores >= least[:, None]
         at, entry = np.nonzero(chosen & ~own)
-        full = (q @ c.T)[at, entry].astype(np.int64)
+        full = paired_products(q, c, at, entry).astype(np.int64)
         if cutoffs is not None:
             reached = full >= cutoffs[at]
             at, entry, full = at[reached], entry[reached], full[reached]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.components import smallest_reachable
 from reelhouse.llm.joins import small_or_shuffled, stored
-from reelhouse.llm.vectors import is_finite, matrix
+from reelhouse.llm.vectors import is_finite, matrix, paired_products
 
 LINKS = pa.schema([("vec_id", pa.int64()), ("links", pa.int64()), ("leader", pa.int64())])
 
@@ -66,12 +66,16 @@ def _link_tile(least: float):
         estimate /= (factor * np.sqrt(length)).astype(np.float32)
         spread = np.sqrt(np.maximum(0, 1 - factor**2)) / factor * np.sqrt(1 - least**2)
         i, j = np.nonzero(estimate >= (least - spread - 1e-4).astype(np.float32))
-        i, j = np.unique(i), np.unique(j)
-        if not len(i):
+        ids = [t["vec_id"].to_numpy() for t in (left, right)]
+        other = ids[0][i] != ids[1][j]
+        i, j = i[other], j[other]
+        near = paired_products(a, b, i, j) >= least
+        if not near.any():
             return LINKS.empty_table()
-        ids = [t["vec_id"].to_numpy()[k] for t, k in ((left, i), (right, j))]
-        linked = a[i] @ b[j].T >= least
-        linked &= ids[0][:, None] != ids[1][None, :]
+        (left_rows, i), (right_rows, j) = (np.unique(x[near], return_inverse=True) for x in (i, j))
+        ids = [ids[0][left_rows], ids[1][right_rows]]
+        linked = np.zeros((len(left_rows), len(right_rows)), bool)
+        linked[i, j] = True
         leaders, far = [x.copy() for x in ids], np.iinfo(np.int64).max
         while True:
             before = [x.copy() for x in leaders]

@@ -1,10 +1,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
 
+from reelhouse.llm import topk, vector_links
 from reelhouse.llm.components import smallest_reachable, smallest_roots
 from reelhouse.llm.topk import top_scores
 from reelhouse.llm.vector_links import link_vectors
@@ -87,3 +89,22 @@ def test_components_of_random_links_in_small_blocks(spark):
     assert dict(zip(nodes.tolist(), roots.tolist())) == want
     got = smallest_reachable(spark.createDataFrame(ends, "a long, b long"), block=40).collect()
     assert {r.node: r.component for r in got} == want
+
+
+def test_codes_and_cutoffs_leave_out_most_products(monkeypatch):
+    computed = []
+    for module in (topk, vector_links):
+        whole = module.paired_products
+        monkeypatch.setattr(module, "paired_products", lambda a, b, i, j, f=whole: computed.append(len(i)) or f(a, b, i, j))
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((400, 64))
+    vectors[200:210] = vectors[:10] + 0.01
+    ids = pa.array(range(400))
+    coded = next(vector_links._encode(iter([pa.record_batch([ids, ids, pa.array(vectors.tolist())], ["vec_id", "label", "embedding"])])))
+    links = vector_links._link_tile(0.93)(pa.Table.from_batches([coded]).append_column("side", pa.array([3] * 400)))
+    assert sorted(links["vec_id"].to_pylist()) == [*range(10), *range(200, 210)]
+    assert 20 <= computed.pop() <= 40
+    rows = pa.table({"vec_id": [*range(20), *range(400)], "vector": np.floor(256 * vectors[[*range(20), *range(400)]]).tolist(),
+                     "is_query": [True] * 20 + [False] * 400})
+    lists = topk._search(5, 4)(rows)
+    assert len(lists) == 100 and computed.pop() <= 20 * 4 * 6
