@@ -6,6 +6,8 @@ import glob
 import json
 import os
 
+import pytest
+
 from reelhouse.operators.snapshots import applied_files
 from reelhouse.plans import pipeline_jobs
 from reelhouse.plans.load import apply_snapshots
@@ -34,6 +36,12 @@ def test_scan_report_and_exit_code(spark, scratch_dir):
     saved = glob.glob(f"{scratch_dir}/rep/scan_*/summary/*.json")
     assert len(saved) == 1
     assert json.loads(open(saved[0]).read())["checks_evaluated"] == 54
+    # Ten years later the tables are stale: the scan fails its job, but only once the report is saved.
+    late = dt.datetime(2040, 1, 1)
+    with pytest.raises(pipeline_jobs.QualityScanFailed):
+        pipeline_jobs.scan_warehouse(spark, f"{scratch_dir}/wh", f"{scratch_dir}/failed", late, raise_on_failure=True)
+    saved = glob.glob(f"{scratch_dir}/failed/scan_*/summary/*.json")
+    assert json.loads(open(saved[0]).read())["exit_code"] == 2
 
 
 def test_daily_refresh_applies_new_extraction(spark):
