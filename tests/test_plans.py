@@ -42,3 +42,13 @@ def test_latest_stats_view_has_no_python(spark):
     root = os.path.join(data_dir(), "sf0.01")
     text = plan_text(warehouse_jobs.videos_latest_stats(spark, root))
     assert "Python" not in text and "CartesianProduct" not in text
+
+
+def entry_sorts(df) -> list[str]:
+    """Sorts of entry rows; those of the file listing have no video."""
+    return [line for line in plan_text(df).splitlines() if re.search(r"\bSort \[", line) and "video_id" in line]
+
+
+def test_replay_sorts_entries_once(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    assert len(entry_sorts(replay_jobs.history_state(spark, root))) == 1
