@@ -19,15 +19,19 @@ def dimension_versions(files: DataFrame, entries: DataFrame) -> DataFrame:
     """
     next_file = Window.partitionBy("channel_id").orderBy("file_seq")
     listing = applied_files(files).withColumn("next_time", F.lead("extraction_time").over(next_file))
-    rows = snapshots_for(listing, entries).select("channel_id", "video_id", "file_seq", "extraction_time", *VERSIONED)
+    rows = snapshots_for(listing, entries).select(
+        "channel_id", "video_id", "file_seq", "extraction_time", "next_time", *VERSIONED)
     by_video = Window.partitionBy("channel_id", "video_id").orderBy("file_seq")
     before = F.lag(F.struct("file_seq", *VERSIONED)).over(by_video)
     same = F.coalesce(before["file_seq"] == F.col("file_seq") - 1, F.lit(False))
     for c in VERSIONED:
         same &= before[c].eqNullSafe(F.col(c))
-    numbered = rows.withColumn("starts", (~same).cast("int")).withColumn("version_no", F.sum("starts").over(
-        by_video.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
-    versions = numbered.groupBy("channel_id", "video_id", "version_no").agg(
-        F.min_by(F.struct(*VERSIONED), "file_seq").alias("first"), F.min("extraction_time").alias("valid_from"), F.max("file_seq").alias("file_seq"))
-    return (versions.join(listing.select("channel_id", "file_seq", F.col("next_time").alias("valid_to")), ["channel_id", "file_seq"])
-            .select("channel_id", "video_id", "version_no", "first.*", "valid_from", "valid_to"))
+    # All windows follow the order that the snapshots are in, so the rows are not sorted again.
+    edges = (rows.withColumn("starts", ~same)
+             .withColumn("ends", F.coalesce(F.lead("starts").over(by_video), F.lit(True)))
+             .where("starts OR ends"))
+    return (edges.withColumn("version_no", F.count_if("starts").over(
+                by_video.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+            .withColumn("valid_to", F.when(F.col("ends"), F.col("next_time")).otherwise(F.lead("next_time").over(by_video)))
+            .where("starts")
+            .select("channel_id", "video_id", "version_no", *VERSIONED, F.col("extraction_time").alias("valid_from"), "valid_to"))

@@ -52,3 +52,8 @@ def entry_sorts(df) -> list[str]:
 def test_replay_sorts_entries_once(spark):
     root = os.path.join(data_dir(), "sf0.01")
     assert len(entry_sorts(replay_jobs.history_state(spark, root))) == 1
+
+
+def test_versions_sort_entries_once(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    assert len(entry_sorts(archive_jobs.dimension_versions(spark, root))) == 1
