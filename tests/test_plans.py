@@ -57,3 +57,10 @@ def test_replay_sorts_entries_once(spark):
 def test_versions_sort_entries_once(spark):
     root = os.path.join(data_dir(), "sf0.01")
     assert len(entry_sorts(archive_jobs.dimension_versions(spark, root))) == 1
+
+
+def test_a_job_reads_only_the_frozen_fields_it_needs(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    text = plan_text(archive_jobs.frozen_duration_drift(spark, root))
+    schema = next(s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "pos:" in s)
+    assert set(f.split(":")[0] for f in schema.split(",")) == {"file_name", "pos", "video_id", "duration"}
