@@ -316,11 +316,16 @@ def counter_anomalies(p: DataFrame, k: float = 10.0) -> DataFrame:
 
 def snapshot_file_audit(files: DataFrame, entries: DataFrame) -> DataFrame:
     c = classify_files(files)
-    stats = entries.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("pos").alias("distinct_entries"),
-        F.count_distinct("video_id").alias("videos"),
-        F.count_distinct(F.when(F.col("video_id").isNotNull(), F.col("pos"))).alias("_with_id"))
+    # Several distinct counts in one aggregate would copy every row once for each of them.
+    has_id = F.col("video_id").isNotNull()
+    places = entries.groupBy("file_name", "pos").agg(F.count(F.lit(1)).alias("_copies"), F.max(has_id).alias("_has_id"))
+    sizes = places.groupBy("file_name").agg(
+        F.sum("_copies").alias("entries"),
+        F.count("pos").alias("distinct_entries"),
+        F.count_if(F.col("pos").isNotNull() & F.col("_has_id")).alias("_with_id"))
+    videos = (entries.where(has_id).select("file_name", "video_id").distinct()
+              .groupBy("file_name").agg(F.count(F.lit(1)).alias("videos")))
+    stats = sizes.join(videos, "file_name", "left")
     earlier = Window.partitionBy("channel_id", "extraction_time").orderBy("modified_at", "file_name")
     usable = c.where("usable").withColumn("_rank", F.row_number().over(earlier)) \
         .select("file_name", (F.col("_rank") > 1).alias("_replay"))

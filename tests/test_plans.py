@@ -64,3 +64,8 @@ def test_a_job_reads_only_the_frozen_fields_it_needs(spark):
     text = plan_text(archive_jobs.frozen_duration_drift(spark, root))
     schema = next(s for s in re.findall(r"ReadSchema: struct<([^>]*)>", text) if "pos:" in s)
     assert set(f.split(":")[0] for f in schema.split(",")) == {"file_name", "pos", "video_id", "duration"}
+
+
+def test_file_audit_does_not_multiply_entries(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    assert "Expand" not in plan_text(archive_jobs.snapshot_file_audit(spark, root))
