@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from reelhouse.operators import archive_analytics as A
 from reelhouse.operators import replay
-from reelhouse.operators.snapshots import quarantined_files
+from reelhouse.operators.snapshots import quarantined_files, usable_files
 from reelhouse.operators import versions
 from reelhouse.session import job_folder
-from reelhouse.sources.archive import write_envelopes
+from reelhouse.sources.archive import FOLDERS, archive_folders, write_envelopes
 from reelhouse.sources.tables import read_table
 
 
@@ -157,11 +155,10 @@ def counter_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def archive_envelopes(spark: SparkSession, root: str, archive_path: str | None = None) -> DataFrame:
     """Each usable file rebuilt as one nested envelope, also written as one UTF-8
     JSON document per envelope (``channel_key=<handle>/stamp=<stamp>/``)."""
-    envelopes = A.archive_envelopes(_files(spark, root), _entries(spark, root))
+    files, entries = _files(spark, root), _entries(spark, root)
     path = archive_path or f"{job_folder(spark, 'archive_envelopes')}/archive"
-    write_envelopes(envelopes.withColumn(
-        "videos", F.transform("videos", lambda v: v.dropFields("pos"))), path)
-    return envelopes
+    write_envelopes(A.archive_envelopes(archive_folders(usable_files(files)), entries, FOLDERS), path)
+    return A.archive_envelopes(files, entries)
 
 
 def approx_distinct_videos(spark: SparkSession, root: str) -> DataFrame:

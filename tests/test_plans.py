@@ -3,7 +3,9 @@
 import os
 import re
 
+from reelhouse.operators.archive_analytics import archive_envelopes
 from reelhouse.plans import archive_jobs, replay_jobs, warehouse_jobs
+from reelhouse.sources.tables import read_table
 
 from conftest import data_dir
 
@@ -69,3 +71,9 @@ def test_a_job_reads_only_the_frozen_fields_it_needs(spark):
 def test_file_audit_does_not_multiply_entries(spark):
     root = os.path.join(data_dir(), "sf0.01")
     assert "Expand" not in plan_text(archive_jobs.snapshot_file_audit(spark, root))
+
+
+def test_envelopes_shuffle_entries_by_file_only(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    text = plan_text(archive_envelopes(read_table(spark, root, "snapshot_files"), read_table(spark, root, "snapshot_entries")))
+    assert not re.search(r"hashpartitioning\([^)]*pos#", text)
