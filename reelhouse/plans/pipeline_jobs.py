@@ -28,6 +28,10 @@ REPORT_DDL = ("timestamp TIMESTAMP_NTZ, checks_evaluated BIGINT, checks_passed B
               "checks_failed BIGINT, checks_warned BIGINT, exit_code INT")
 
 
+#: Up to so many violations are sent to every task (some 100 bytes each).
+BROADCAST_VIOLATIONS = 200_000
+
+
 class QualityScanFailed(RuntimeError):
     pass
 
@@ -130,16 +134,18 @@ def typed_export(spark: SparkSession, root: str):
 def import_export_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Import the export: typed clean tables, quarantined rows, violations."""
     dimension, history = typed_export(spark, root)
-    found = (C.violations(dimension, C.DIMENSION_CONSTRAINTS)
-             .unionByName(C.violations(history, C.HISTORY_CONSTRAINTS, {"dimension": dimension})))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = (C.violations(dimension, C.DIMENSION_CONSTRAINTS, partitions=partitions)
+             .unionByName(C.violations(history, C.HISTORY_CONSTRAINTS, {"dimension": dimension}, partitions)))
     found = found.checkpoint(eager=True)
-    C.clean_rows(dimension, C.DIMENSION_CONSTRAINTS, found).write.mode("errorifexists") \
+    short = found.count() <= BROADCAST_VIOLATIONS
+    C.clean_rows(dimension, C.DIMENSION_CONSTRAINTS, found, short).write.mode("errorifexists") \
         .parquet(f"{out_root}/dimension")
-    C.clean_rows(history, C.HISTORY_CONSTRAINTS, found).write.mode("errorifexists") \
+    C.clean_rows(history, C.HISTORY_CONSTRAINTS, found, short).write.mode("errorifexists") \
         .parquet(f"{out_root}/history")
-    C.quarantined_rows(dimension, C.DIMENSION_CONSTRAINTS, found).write.mode("errorifexists") \
+    C.quarantined_rows(dimension, C.DIMENSION_CONSTRAINTS, found, short).write.mode("errorifexists") \
         .parquet(f"{out_root}/quarantine/dimension")
-    C.quarantined_rows(history, C.HISTORY_CONSTRAINTS, found).write.mode("errorifexists") \
+    C.quarantined_rows(history, C.HISTORY_CONSTRAINTS, found, short).write.mode("errorifexists") \
         .parquet(f"{out_root}/quarantine/history")
     found.write.mode("errorifexists").parquet(f"{out_root}/violations")
     return spark.read.parquet(f"{out_root}/violations")

@@ -3,7 +3,10 @@
 import os
 import re
 
+from pyspark.sql import functions as F
+
 from reelhouse.operators.archive_analytics import archive_envelopes
+from reelhouse.operators.constraints import HISTORY_CONSTRAINTS, violations
 from reelhouse.plans import archive_jobs, replay_jobs, warehouse_jobs
 from reelhouse.sources.tables import read_table
 
@@ -77,3 +80,9 @@ def test_envelopes_shuffle_entries_by_file_only(spark):
     root = os.path.join(data_dir(), "sf0.01")
     text = plan_text(archive_envelopes(read_table(spark, root, "snapshot_files"), read_table(spark, root, "snapshot_entries")))
     assert not re.search(r"hashpartitioning\([^)]*pos#", text)
+
+
+def test_unique_keys_keep_their_number_of_tasks(spark):
+    keys = spark.range(10).select("id", F.lit("v").alias("video_id"), F.lit(None).cast("timestamp_ntz").alias("recorded_at"))
+    assert "hashpartitioning(id#" in (text := plan_text(violations(keys, HISTORY_CONSTRAINTS, {"dimension": keys}, 7)))
+    assert "REPARTITION_BY_NUM" in text
