@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.archive_analytics import archive_envelopes
 from reelhouse.operators.constraints import HISTORY_CONSTRAINTS, violations
+from reelhouse.operators.snapshots import applied_files, presence, snapshots_for
 from reelhouse.plans import archive_jobs, replay_jobs, warehouse_jobs
+from reelhouse.plans.load import _prior_rows
+from reelhouse.schemas import STAGING
 from reelhouse.sources.tables import read_table
 
 from conftest import data_dir
@@ -86,3 +89,14 @@ def test_unique_keys_keep_their_number_of_tasks(spark):
     keys = spark.range(10).select("id", F.lit("v").alias("video_id"), F.lit(None).cast("timestamp_ntz").alias("recorded_at"))
     assert "hashpartitioning(id#" in (text := plan_text(violations(keys, HISTORY_CONSTRAINTS, {"dimension": keys}, 7)))
     assert "REPARTITION_BY_NUM" in text
+
+
+def test_a_later_load_shuffles_and_sorts_entries_once(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    files, entries = read_table(spark, root, "snapshot_files"), read_table(spark, root, "snapshot_entries")
+    listing = applied_files(files)
+    staged = spark.createDataFrame([], STAGING)
+    p = presence(snapshots_for(listing, entries, _prior_rows(staged, listing.localCheckpoint())))
+    text = plan_text(p.where("in_final_run"))
+    assert len([line for line in text.splitlines() if "Exchange" in line and "video_id" in line]) == 1
+    assert len(entry_sorts(p)) == 1
