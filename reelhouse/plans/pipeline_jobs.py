@@ -102,18 +102,19 @@ def daily_refresh(spark: SparkSession, root: str, extraction_time=None) -> DataF
     runs = X.newest_responses(responses, require_found=False)
     pages = read_table(spark, root, "playlist_pages")
     ids = X.playlist_walk(pages, runs, since_run_start=True)
-    envelopes = X.snapshot_assemble(runs, ids, read_table(spark, root, "detail_batches"))
     if extraction_time is None:
         latest = read_table(spark, root, "detail_batches").agg(F.max("fetched_at")).first()[0]
         extraction_time = latest
     stamp_text = as_timestamp(extraction_time).isoformat(timespec="microseconds")
-    envelopes = envelopes.withColumn("extraction_date", F.lit(stamp_text))
+    stamped = ar.archive_folders(runs.withColumn("extraction_date", F.lit(stamp_text)))
+    envelopes = X.snapshot_assemble(stamped, ids, read_table(spark, root, "detail_batches"), ("extraction_date", *ar.FOLDERS))
     not_found = responses.select("channel_id").distinct().join(runs, "channel_id", "left_anti")
     not_found.write.mode("errorifexists").parquet(f"{folder}/channels_not_found")
     ar.write_envelopes(envelopes, f"{folder}/archive")
 
     landed = ar.reject_incomplete(ar.read_envelopes(spark, f"{folder}/archive"))
     new_files, new_entries = ar.envelopes_to_tables(landed)  # named by path: handles may be shared
+    new_files = new_files.checkpoint(eager=True)  # a row per document; the load reads this listing several times
     run = apply_snapshots(spark, new_files, new_entries, warehouse, "latest")
     _, summary = scan_warehouse(spark, warehouse, f"{folder}/reports")
     record = WarehouseStore(spark, warehouse).run_record(run)

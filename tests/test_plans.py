@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.archive_analytics import archive_envelopes
 from reelhouse.operators.constraints import HISTORY_CONSTRAINTS, violations
+from reelhouse.operators.replay import dimension_from_staging
 from reelhouse.operators.snapshots import applied_files, presence, snapshots_for
 from reelhouse.plans import archive_jobs, replay_jobs, warehouse_jobs
 from reelhouse.plans.load import _prior_rows
@@ -62,6 +63,19 @@ def test_replay_sorts_entries_once(spark):
     assert len(entry_sorts(replay_jobs.history_state(spark, root))) == 1
 
 
+def test_entry_texts_are_typed_before_the_shuffle(spark):
+    root = os.path.join(data_dir(), "sf0.01")
+    p = presence(snapshots_for(applied_files(read_table(spark, root, "snapshot_files")), read_table(spark, root, "snapshot_entries")))
+    lines = plan_text(p.select("video_id", "prev_seq", "view_count", "published_ts")).splitlines()
+    shuffle = next(i for i, line in enumerate(lines) if "hashpartitioning(video_id" in line)
+    assert not [line for line in lines[:shuffle] if "published_at#" in line or "RLIKE" in line]
+
+
+def test_the_dimension_parses_a_duration_once(spark):
+    text = plan_text(dimension_from_staging(spark.createDataFrame([], STAGING).localCheckpoint()))
+    assert text.count("regexp_extract(") == 5
+
+
 def test_versions_sort_entries_once(spark):
     root = os.path.join(data_dir(), "sf0.01")
     assert len(entry_sorts(archive_jobs.dimension_versions(spark, root))) == 1
